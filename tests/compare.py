@@ -16,11 +16,19 @@ def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _hashable(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, None if x is None or x != x else round(x, 9)) for k, x in v.items()))
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
+    return v
+
+
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         if out[c].dtype == object:
-            out[c] = out[c].map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            out[c] = out[c].map(_hashable)
     return out
 
 
