@@ -17,11 +17,21 @@ from panelcast.sources import TableStore, default_store, read_raw
 
 
 class Workload:
-    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        store: TableStore | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ):
+        """``tables`` replaces delivered tables by given DataFrames (for example a
+        subset of deliveries, or the rows of some instruments only)."""
         self.spark = spark
         self.source_dir = source_dir
         self._store = store
         self._cache: dict[str, DataFrame] = {}
+        for name, df in (tables or {}).items():
+            self._cache["raw:" + name] = df
         self.observations: dict[str, Observation] = {}
 
     # -- plumbing -------------------------------------------------------------------------
