@@ -18,9 +18,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed from both ends: space, tab, line feed, vertical tab, form feed, carriage return.
+_WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove outer white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def clean_number(c: Column | str) -> Column:
@@ -30,7 +34,7 @@ def clean_number(c: Column | str) -> Column:
     rest must be a plain decimal; anything else (``n/a``, ``-``, ``1.234.5``, empty)
     and NaN give null.
     """
-    text = strip_ws(F.regexp_replace(strip_ws(c), '[,"]', ""))
+    text = strip_ws(F.translate(strip_ws(c), ',"', ""))
     value = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
     return F.when(~F.isnan(value), value)
 

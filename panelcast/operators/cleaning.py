@@ -160,13 +160,14 @@ def unparsed_dates_per_series(obs: DataFrame) -> DataFrame:
 def dedup_indicator_observations(parsed: DataFrame) -> DataFrame:
     """Keep the first delivered row per series and observation time, even if its value is null.
 
-    Input order is ``(loaded_at, line_no)``. ``min_by`` over that order is a plain
-    grouped aggregation: it combines partially before the shuffle, so a series that
-    holds a large share of all rows does not land whole in one task.
+    Input order is ``(loaded_at, line_no)``: the minimum of ``struct(loaded_at,
+    line_no, value)`` is the first delivered row (rows equal in load time and line are
+    copies, so the value never breaks a tie). It is a plain grouped aggregation that
+    combines partially before the shuffle, so a series holding a large share of all
+    rows does not land whole in one task.
     """
-    return parsed.groupBy("series_id", "obs_time").agg(
-        F.min_by("value", F.struct("loaded_at", "line_no")).alias("value")
-    )
+    first = F.min(F.struct("loaded_at", "line_no", "value"))
+    return parsed.groupBy("series_id", "obs_time").agg(first["value"].alias("value"))
 
 
 def normalize_series_catalog(series: DataFrame) -> DataFrame:

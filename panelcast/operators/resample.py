@@ -39,9 +39,10 @@ def first_valid_value_per_month(dedup: DataFrame, catalog: DataFrame) -> DataFra
     Months with only null values give no row. No fill is applied.
     """
     rows = _with_class(dedup, catalog, ("daily", "intraday")).where(F.col("value").isNotNull())
+    first = F.min(F.struct("obs_time", "value"))
     return rows.groupBy("series_id", month_key("obs_time").alias("year_month")).agg(
-        F.min("obs_time").alias("first_time"),
-        F.min_by("value", "obs_time").alias("value"),
+        first["obs_time"].alias("first_time"),
+        first["value"].alias("value"),
     )
 
 
@@ -60,7 +61,7 @@ def monthly_indicator_values(dedup: DataFrame, catalog: DataFrame) -> DataFrame:
         rows.groupBy("series_id", "grain_class", month_key("obs_time").alias("year_month"))
         .agg(
             F.avg(value).alias("mean"),
-            F.min_by(value, F.when(value.isNotNull(), F.col("obs_time"))).alias("first_valid"),
+            F.min(F.when(value.isNotNull(), F.struct("obs_time", "value")))["value"].alias("first_valid"),
             F.count(value).alias("n_valid"),
         )
         .where((F.col("grain_class") == "monthly") | (F.col("n_valid") > 0))

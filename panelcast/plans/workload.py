@@ -16,6 +16,10 @@ from panelcast.operators import align, cleaning, resample
 from panelcast.sources import TableStore, default_store, read_raw
 
 
+# The delivered tables that grow with every load and carry row-level parsing work.
+ROW_TABLES = ("quote_rows", "indicator_obs")
+
+
 class Workload:
     def __init__(
         self,
@@ -48,7 +52,20 @@ class Workload:
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:
-        return self._memo("raw:" + name, lambda: read_raw(self.spark, self.source_dir, name))
+        def build():
+            df = read_raw(self.spark, self.source_dir, name)
+            return self._spread(df) if name in ROW_TABLES else df
+
+        return self._memo("raw:" + name, build)
+
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan that yields fewer splits than cores (a file with one large row
+        group, say) over all cores before the row-level parsing. A scan of many files
+        already has enough splits and is left as it is."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
 
     def materialize(self, name: str) -> DataFrame:
         """Replace a built stage by a reliable checkpoint of it (eager)."""
