@@ -1,4 +1,4 @@
-"""Readers and writers: raw delivered tables, reference-style CSV files, stage tables, JSON records."""
+"""Readers and writers: raw delivered tables, single-series and quote CSV files, stage tables, JSON records."""
 
 from panelcast.sources.tables import (
     RAW_TABLES,

@@ -1,0 +1,7 @@
+"""Streaming entry points.
+
+The workload is batch: deliveries land as whole files and the panel is refreshed
+by merging them (:func:`panelcast.plans.refresh.upsert_panel`). There is no
+event-time window, watermark or per-key state to keep between deliveries, so no
+Structured Streaming operator is defined here.
+"""
