@@ -43,6 +43,14 @@ def _with_previous(panel: DataFrame) -> DataFrame:
     return panel.withColumn("__prev", F.lag(K.TARGET).over(w))
 
 
+def check_absent(df: DataFrame, forbidden: tuple[str, ...]) -> None:
+    """Raise :class:`QualityError` if ``df`` carries any of the ``forbidden`` columns
+    (a raw ``date`` column left in the panel, a label among the predictors)."""
+    present = [c for c in forbidden if c in df.columns]
+    if present:
+        raise QualityError(f"columns that must be absent are present: {present}")
+
+
 def check_unique_months(panel: DataFrame) -> DataFrame:
     """Rows belonging to months that occur more than once per instrument (all counted)."""
     per_month = panel.groupBy("instrument_id", "year_month").agg(F.count(F.lit(1)).alias("n"))

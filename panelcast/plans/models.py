@@ -9,6 +9,7 @@ pipeline reads the outputs of earlier stages.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark import StorageLevel
@@ -58,17 +59,24 @@ def _model_path(wl: Workload, name: str) -> str:
     return wl.store.path("models/" + mdl.PREDICTION_COLUMNS[name])
 
 
-def train_models(wl: Workload) -> dict[str, PipelineModel]:
+def train_models(wl: Workload, parallelism: int = 4) -> dict[str, PipelineModel]:
     """Fit the four models on the pooled train rows and save them with their predictor order."""
     splits = stored_splits(wl)
     train = splits.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     validation = splits.where(F.col("split") == "validation").persist(StorageLevel.MEMORY_AND_DISK)
+    stats = [(r.feature, r.mean, r.std) for r in sp.standardize_train_stats(splits).orderBy("feature_order").collect()]
+    # The four fits are independent: submit them together, as MLlib's tuning does with
+    # its ``parallelism`` setting. Each boosting round is a few small sequential jobs,
+    # so concurrent fits keep the cluster busy.
     try:
-        depth, depth_stop = mdl.fit_boosted(train, validation, mdl.DEPTHWISE, "boosted_depthwise")
-        leaf, leaf_stop = mdl.fit_boosted(train, validation, mdl.LEAFWISE, "boosted_leafwise")
-        forest = mdl.fit_forest(train)
-        stats = [(r.feature, r.mean, r.std) for r in sp.standardize_train_stats(splits).orderBy("feature_order").collect()]
-        ridge = mdl.fit_ridge(train, stats)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            depth_job = pool.submit(mdl.fit_boosted, train, validation, mdl.DEPTHWISE, "boosted_depthwise")
+            leaf_job = pool.submit(mdl.fit_boosted, train, validation, mdl.LEAFWISE, "boosted_leafwise")
+            forest_job = pool.submit(mdl.fit_forest, train)
+            ridge_job = pool.submit(mdl.fit_ridge, train, stats)
+            depth, depth_stop = depth_job.result()
+            leaf, leaf_stop = leaf_job.result()
+            forest, ridge = forest_job.result(), ridge_job.result()
     finally:
         train.unpersist()
         validation.unpersist()

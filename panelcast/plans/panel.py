@@ -135,6 +135,7 @@ def build_panel(
     the stored ``panel`` table.
     """
     panel = wl.materialize("panel")
+    quality.check_absent(panel, ("date",))
     obs = wl.observations.get("quote_dates")
     if obs is not None:
         log.info("quote rows dropped for an unparsed date: %s", obs.get.get("dropped_rows"))

@@ -130,3 +130,10 @@ def test_enforce_raises_on_failed_error(spark):
     with pytest.raises(quality.QualityError):
         quality.enforce(report)
     quality.enforce(report.where(F.col("check") == "row_count"))
+
+
+def test_check_absent(spark):
+    df = spark.createDataFrame([(1, "2000-01", 1.0)], "instrument_id long, year_month string, date double")
+    with pytest.raises(quality.QualityError):
+        quality.check_absent(df, ("date",))
+    quality.check_absent(df.drop("date"), ("date", "gold_return_next"))
