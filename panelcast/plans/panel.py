@@ -11,7 +11,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast import constants as K
 from panelcast.operators import align, cleaning, profile, quality, resample
 from panelcast.plans.workload import Workload
 from panelcast.sources import RAW_TABLES

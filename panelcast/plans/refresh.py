@@ -9,7 +9,6 @@ rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast import constants as K
 from panelcast.operators import cleaning, quality
