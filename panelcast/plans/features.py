@@ -11,7 +11,7 @@ from panelcast.plans.workload import Workload
 
 
 def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Workload(spark, source_dir).panel()
+    return Workload(spark, source_dir).panel_input()
 
 
 def log_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def write_feature_table(wl: Workload) -> DataFrame:
     """Build the feature table from the panel and replace the stored ``features`` table."""
     wl.store.write(wl.features(), "features")
     stored = wl.store.read(wl.spark, "features")
-    wl._cache["features"] = stored
+    wl.put("features", stored)
     return stored
 
 
@@ -87,7 +87,7 @@ def write_split_table(wl: Workload) -> DataFrame:
     )
     wl.store.write(order.coalesce(1), "predictor_order")
     stored = wl.store.read(wl.spark, "splits")
-    wl._cache["splits"] = stored
+    wl.put("splits", stored)
     return stored.select("instrument_id", "year_month", *K.PREDICTORS, K.LABEL, "split")
 
 
@@ -99,7 +99,7 @@ def split_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, instruments, month range and base price range per split."""
     wl = Workload(spark, source_dir)
-    return profile.split_summary(wl.splits(), wl.panel())
+    return profile.split_summary(wl.splits(), wl.panel_input())
 
 
 def standardize_train_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,27 +32,28 @@ ROUNDS_TABLE = "boosting_rounds"
 
 def stored_panel(wl: Workload) -> DataFrame:
     """The written panel of this store, built and written first if absent."""
-    if "panel_table" not in wl._cache:
+    if not wl.has("panel_table"):
         if wl.store.exists(wl.spark, "panel"):
-            wl._cache["panel"] = wl.store.read(wl.spark, "panel")
+            wl.put("panel", wl.store.read(wl.spark, "panel"))
         else:
             build_panel(wl)
-        wl._cache["panel_table"] = wl._cache["panel"]
-    return wl._cache["panel_table"]
+        wl.put("panel_table", wl.get("panel"))
+    return wl.get("panel_table")
 
 
 def stored_splits(wl: Workload) -> DataFrame:
     """The written split table of this store, built from the stored panel if absent."""
-    if "splits_table" not in wl._cache:
+    if not wl.has("splits_table"):
         stored_panel(wl)
         if wl.store.exists(wl.spark, "splits"):
-            wl._cache["splits"] = wl.store.read(wl.spark, "splits")
+            wl.put("splits", wl.store.read(wl.spark, "splits"))
         else:
             write_split_table(wl)
-        wl._cache["splits_table"] = wl._cache["splits"].select(
-            "instrument_id", "year_month", *K.PREDICTORS, K.LABEL, "split"
+        wl.put(
+            "splits_table",
+            wl.get("splits").select("instrument_id", "year_month", *K.PREDICTORS, K.LABEL, "split"),
         )
-    return wl._cache["splits_table"]
+    return wl.get("splits_table")
 
 
 def _model_path(wl: Workload, name: str) -> str:
@@ -106,7 +107,7 @@ def train_models(wl: Workload, parallelism: int = 4) -> dict[str, PipelineModel]
         spark.createDataFrame(index, "model string, path string, model_order int, predictors string").coalesce(1),
         MODEL_TABLE,
     )
-    wl._cache["models"] = models
+    wl.put("models", models)
     return models
 
 
@@ -124,12 +125,12 @@ def load_models(wl: Workload) -> dict[str, PipelineModel | None]:
 
 def ensure_models(wl: Workload) -> dict[str, PipelineModel | None]:
     """Saved models of this store, trained and saved first if the store has none."""
-    if "models" not in wl._cache:
+    if not wl.has("models"):
         if wl.store.exists(wl.spark, MODEL_TABLE):
-            wl._cache["models"] = load_models(wl)
+            wl.put("models", load_models(wl))
         else:
             train_models(wl)
-    return wl._cache["models"]
+    return wl.get("models")
 
 
 def scored_splits(wl: Workload) -> DataFrame:
@@ -139,12 +140,12 @@ def scored_splits(wl: Workload) -> DataFrame:
 
 def model_metrics(wl: Workload) -> DataFrame:
     """Metrics per model and split over the scored split rows (cached: several reports reuse it)."""
-    if "metrics" not in wl._cache:
+    if not wl.has("metrics"):
         long = mdl.to_long(scored_splits(wl).select("instrument_id", "year_month", "split", K.LABEL,
                                                      *mdl.PREDICTION_COLUMNS.values()))
         metrics = ev.evaluate(ev.with_base_price(long, stored_panel(wl)))
-        wl._cache["metrics"] = metrics.checkpoint(eager=True)
-    return wl._cache["metrics"]
+        wl.put("metrics", metrics.checkpoint(eager=True))
+    return wl.get("metrics")
 
 
 def _predictions(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -232,13 +233,13 @@ def export_scoreboard_records(spark: SparkSession, source_dir: str) -> DataFrame
 def naive_baseline_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zero-return baseline scores per split."""
     wl = Workload(spark, source_dir)
-    return ev.naive_baseline_scores(wl.splits(), wl.panel())
+    return ev.naive_baseline_scores(wl.splits(), wl.panel_input())
 
 
 def naive_backtest_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test months: actual next-month price against the unchanged price."""
     wl = Workload(spark, source_dir)
-    return ev.naive_backtest(wl.splits(), wl.panel())
+    return ev.naive_backtest(wl.splits(), wl.panel_input())
 
 
 BACKTEST_COLUMNS = ("boosted_depthwise", "boosted_leafwise", "random_forest", "ridge", "ensemble")

@@ -148,7 +148,7 @@ def build_panel(
     wl.store.write(report, "panel_quality")
     wl.store.write(panel, "panel")
     stored = wl.store.read(wl.spark, "panel")
-    wl._cache["panel"] = stored
+    wl.put("panel", stored)
     return stored
 
 
@@ -161,12 +161,15 @@ def prepare_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Workload(spark, source_dir).panel()
+    return Workload(spark, source_dir).panel_input()
 
 
 def panel_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every panel check per instrument, on one materialized copy of the panel."""
-    return quality.panel_quality_report(Workload(spark, source_dir).materialize("panel"))
+    """Every panel check per instrument, on the stored panel or one materialized copy of it."""
+    wl = Workload(spark, source_dir)
+    if wl.panel_input() is not wl.panel():
+        return quality.panel_quality_report(wl.panel_input())
+    return quality.panel_quality_report(wl.materialize("panel"))
 
 
 def check_unique_months(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ class Workload:
         self.spark = spark
         self.source_dir = source_dir
         self._store = store
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, object] = {}
         for name, df in (tables or {}).items():
             self._cache["raw:" + name] = df
         self.observations: dict[str, Observation] = {}
@@ -46,6 +46,19 @@ class Workload:
             self._store = default_store(self.spark, self.source_dir)
         return self._store
 
+    def has(self, name: str) -> bool:
+        """Whether a stage (or a stored table read for it) is already built."""
+        return name in self._cache
+
+    def get(self, name: str):
+        return self._cache[name]
+
+    def put(self, name: str, value):
+        """Use ``value`` for a stage from now on (a written table read back, a checkpoint,
+        the loaded models)."""
+        self._cache[name] = value
+        return value
+
     def _memo(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = build()
@@ -70,9 +83,7 @@ class Workload:
     def materialize(self, name: str) -> DataFrame:
         """Replace a built stage by a reliable checkpoint of it (eager)."""
         df = getattr(self, name)()
-        done = df.checkpoint(eager=True)
-        self._cache[name] = done
-        return done
+        return self.put(name, df.checkpoint(eager=True))
 
     # -- cleaning -------------------------------------------------------------------------
 
@@ -128,6 +139,20 @@ class Workload:
     def panel(self) -> DataFrame:
         return self._memo("panel", lambda: align.drop_sparse_rows(self.filled()))
 
+    def panel_input(self) -> DataFrame:
+        """The panel as downstream jobs read it: the stored ``panel`` table when the
+        panel job has written one in this store, else the panel plan itself (nothing
+        is written, so a check sees the panel before any stop)."""
+
+        def build():
+            try:
+                stored = self.store.exists(self.spark, "panel")
+            except RuntimeError:
+                stored = False
+            return self.store.read(self.spark, "panel") if stored else self.panel()
+
+        return self._memo("panel_input", build)
+
     def requests(self) -> DataFrame:
         return self._memo(
             "requests", lambda: cleaning.parse_forecast_months(self.raw("forecast_requests"))
@@ -138,7 +163,7 @@ class Workload:
     def features(self) -> DataFrame:
         from panelcast.operators.features import build_feature_table
 
-        return self._memo("features", lambda: build_feature_table(self.panel()))
+        return self._memo("features", lambda: build_feature_table(self.panel_input()))
 
     def splits(self) -> DataFrame:
         from panelcast.operators.split import split_feature_table
@@ -146,4 +171,4 @@ class Workload:
         return self._memo("splits", lambda: split_feature_table(self.features()))
 
     def base_prices(self) -> DataFrame:
-        return self.panel().select("instrument_id", "year_month", K.TARGET)
+        return self.panel_input().select("instrument_id", "year_month", K.TARGET)
