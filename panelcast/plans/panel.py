@@ -133,10 +133,12 @@ def build_panel(
     kept in the written ``panel_quality`` table and logged. A passing panel replaces
     the stored ``panel`` table.
     """
+    built_here = not wl.has("panel")
     panel = wl.materialize("panel")
     quality.check_absent(panel, ("date",))
     obs = wl.observations.get("quote_dates")
-    if obs is not None:
+    if built_here and obs is not None:
+        # The observed cleaning ran inside the checkpoint job just finished.
         log.info("quote rows dropped for an unparsed date: %s", obs.get.get("dropped_rows"))
     report = quality.panel_quality_report(panel).checkpoint(eager=True)
     quality.enforce(report, stop_checks)
