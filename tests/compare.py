@@ -20,7 +20,7 @@ def _hashable(v):
     if isinstance(v, dict):
         return tuple(sorted((k, None if x is None or x != x else round(x, 9)) for k, x in v.items()))
     if isinstance(v, (list, np.ndarray)):
-        return tuple(v)
+        return tuple(None if x is None else round(float(x), 9) for x in v)
     return v
 
 
