@@ -8,10 +8,10 @@ they share a subset of ``c`` elements with ``c / (a + b - c)`` at the threshold,
 each small set emits its subsets of those sizes as keys, and sets under one key need
 no further comparison.
 
-*Large sets* scan inverted lists. A set is cut into one part more than the elements in
+*Large sets* scan inverted lists. A set is cut into more parts than there are elements in
 which linked sets of its size can differ, so linked sets agree on a whole part. Sets
 that agree on a part fall into one candidate group. Within a group, each set scans the
-inverted lists of its elements to count its overlap with every other set.
+inverted lists of its rarest elements to find the sets that may be similar.
 
 A set counts as small as long as its subsets cost less than reading it again for the
 scan. Exact copies are compared once, and tasks return only the links that hold a
@@ -91,17 +91,24 @@ def subset_keys(items: np.ndarray, rules: SizeRules) -> tuple[np.ndarray, np.nda
 def part_keys(items: np.ndarray, rules: SizeRules) -> np.ndarray:
     """Keys of a large set's parts, cut for its own size class and for the next one.
 
-    A part holds the elements in one range of key values.
+    A part holds the elements in one range of key values. There are half as many parts
+    again as needed, and only the fullest count, as many as linked sets need to agree on
+    one, with ties. Of two linked sets, the one with the higher bar agrees with the other
+    on a part above it. So parts with next to no elements, which many sets share by
+    chance, drop out.
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(items), dtype=np.uint64)])
     own = bisect_right(rules.classes, len(items)) - 1
     keys = []
     for at in (own, own + 1):
-        parts = rules.differing(rules.most(rules.classes[at])) + 1
+        needed = rules.differing(rules.most(rules.classes[at])) + 1
+        parts = needed + needed // 2
         borders = (np.arange(1, parts) * (2.0**64 / parts)).astype(np.uint64)
         ends = np.concatenate([[0], np.searchsorted(items, borders), [len(items)]])
+        held = np.diff(ends)
+        full = held >= np.partition(held, parts - needed)[parts - needed]
         place = np.arange(parts, dtype=np.uint64) + np.uint64(at << 40)
-        keys.append(mix64(mix64(sums[ends[1:]] - sums[ends[:-1]]) + mix64(place)))
+        keys.append(mix64(mix64(sums[ends[1:]] - sums[ends[:-1]]) + mix64(place))[full])
     return np.concatenate(keys)
 
 
@@ -203,8 +210,9 @@ def _candidate_groups(signed: DataFrame) -> DataFrame:
 def links_within(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what all links among the given sets connect.
 
-    Each set in turn scans the inverted lists of its elements, which counts its
-    overlap with every other set at once.
+    A set can lack only some of its elements in a linked set, so it scans the inverted
+    lists of just one more than that, its rarest, to find candidates. Their overlap is
+    then counted in full.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -215,14 +223,26 @@ def links_within(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     length = np.diff(np.append(first, len(items)))
     list_of = np.empty(len(items), np.int64)
     list_of[order] = np.repeat(np.arange(len(first)), length)
+
+    def holders(lists: np.ndarray) -> np.ndarray:
+        n = length[lists]
+        return holder[np.repeat(first[lists] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
     group = np.arange(len(sets))
     a, b = [], []
     for i, lists in enumerate(np.split(list_of, np.cumsum(sizes)[:-1])):
-        lists = lists[length[lists] > 1]
-        n = length[lists]
-        at = np.repeat(first[lists] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        shared = np.bincount(holder[at], minlength=len(sets))
-        near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (group != group[i]))
+        scanned = sizes[i] + percent * -sizes[i] // 100 + 1
+        rarest = lists[np.argpartition(length[lists], scanned - 1)[:scanned]]
+        rarest = rarest[length[rarest] > 1]
+        if not len(rarest):
+            continue
+        near = np.unique(holders(rarest))
+        near = near[group[near] != group[i]]
+        if len(near) > 20:
+            shared = np.bincount(holders(lists), minlength=len(sets))[near]
+        else:
+            shared = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for j in near], int)
+        near = near[100 * shared >= percent * (sizes[near] + sizes[i] - shared)]
         joined, one = np.unique(group[near], return_index=True)
         if len(joined):
             group[np.isin(group, joined)] = group[i]
