@@ -10,7 +10,8 @@ no further comparison.
 
 *Large sets* scan inverted lists. A set is cut into more parts than there are elements in
 which linked sets of its size can differ, so linked sets agree on a whole part. Sets
-that agree on a part fall into one candidate group. Within a group, each set scans the
+that agree on a part, and whose bitmaps of elements differ little enough, fall into one
+candidate group. Within a group, each set scans the
 inverted lists of its rarest elements to find the sets that may be similar.
 
 A set counts as small as long as its subsets cost less than reading it again for the
@@ -20,7 +21,7 @@ component together, so a group of copies never becomes a list of all its pairs.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import combinations
 from math import comb
@@ -88,9 +89,21 @@ def subset_keys(items: np.ndarray, rules: SizeRules) -> tuple[np.ndarray, np.nda
     return np.concatenate(keys), np.concatenate(sizes)
 
 
-def part_keys(items: np.ndarray, rules: SizeRules) -> np.ndarray:
+def sketch(items: np.ndarray, differing: int) -> bytes:
+    """A bitmap in which linked sets differ in at most ``differing`` places.
+
+    An element flips the bit that its key selects. The first four bytes hold the bound.
+    """
+    bits = 64 * (differing // 16 + 1)
+    odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.int32(differing).tobytes() + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def part_keys(items: np.ndarray, rules: SizeRules) -> tuple[list[np.ndarray], list[bytes]]:
     """Keys of a large set's parts, cut for its own size class and for the next one.
 
+    Returns them by class, each with the set's sketch for that class.
+
     A part holds the elements in one range of key values. There are half as many parts
     again as needed, and only the fullest count, as many as linked sets need to agree on
     one, with ties. Of two linked sets, the one with the higher bar agrees with the other
@@ -99,7 +112,7 @@ def part_keys(items: np.ndarray, rules: SizeRules) -> np.ndarray:
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(items), dtype=np.uint64)])
     own = bisect_right(rules.classes, len(items)) - 1
-    keys = []
+    keys, sketches = [], []
     for at in (own, own + 1):
         needed = rules.differing(rules.most(rules.classes[at])) + 1
         parts = needed + needed // 2
@@ -109,7 +122,8 @@ def part_keys(items: np.ndarray, rules: SizeRules) -> np.ndarray:
         full = held >= np.partition(held, parts - needed)[parts - needed]
         place = np.arange(parts, dtype=np.uint64) + np.uint64(at << 40)
         keys.append(mix64(mix64(sums[ends[1:]] - sums[ends[:-1]]) + mix64(place))[full])
-    return np.concatenate(keys)
+        sketches.append(sketch(items, needed - 1))
+    return keys, sketches
 
 
 def set_key(items: np.ndarray) -> int | None:
@@ -124,7 +138,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -
     rules = SizeRules(percent)
     none = np.empty(0, np.int64)
     for batch in batches:
-        sizes, keys, subsets, subset_sizes, parts = [], [], [], [], []
+        sizes, keys, subsets, subset_sizes, parts, sketches = [], [], [], [], [], []
         for text in batch.column("text").to_pylist():
             items = shingle_set(text, shingle)
             size = len(items)
@@ -133,16 +147,24 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -
             keys.append(set_key(items))
             subsets.append(small[0].view(np.int64))
             subset_sizes.append(small[1])
-            parts.append(part_keys(items, rules).view(np.int64) if size > rules.small else none)
+            by_class, sketched = part_keys(items, rules) if size > rules.small else ([], [])
+            parts.append([x.view(np.int64) for x in by_class])
+            sketches.append(sketched)
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [
                 *(batch.column(name) for name in ("doc_id", "text_key", "row_key")),
                 pa.array(sizes, pa.int64()),
                 pa.array(keys, pa.int64()),
-                *(pa.array(x, longs) for x in (subsets, subset_sizes, parts)),
+                pa.array(subsets, longs),
+                pa.array(subset_sizes, longs),
+                pa.array(parts, pa.list_(longs)),
+                pa.array(sketches, pa.list_(pa.binary())),
+            ],
+            names=[
+                "doc_id", "text_key", "row_key", "n_shingles", "set_key", "subsets", "subset_sizes", "parts",
+                "sketches",
             ],
-            names=["doc_id", "text_key", "row_key", "n_shingles", "set_key", "subsets", "subset_sizes", "parts"],
         )
 
 
@@ -174,35 +196,91 @@ def _small_links(signed: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def plausible_links(nodes: np.ndarray, sketches: list[bytes]) -> tuple[list[int], list[int]]:
+    """Pairs that connect all sets whose sketches differ little enough for a link."""
+    if len(nodes) == 2 and sketches[0] == sketches[1]:
+        return [nodes[0]], [nodes[1]]
+    differing = np.frombuffer(sketches[0][:4], np.int32)[0]
+    bits = np.frombuffer(b"".join(s[4:] for s in sketches), np.uint64).reshape(len(nodes), -1)
+    group = np.arange(len(nodes))
+    a, b = [], []
+    for i in range(len(nodes) - 1):
+        others = np.flatnonzero(group != group[i])
+        others = others[others > i]
+        near = others[np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= differing]
+        joined, one = np.unique(group[near], return_index=True)
+        if len(joined):
+            group[np.isin(group, joined)] = group[i]
+            a += [nodes[i]] * len(joined)
+            b += nodes[near[one]].tolist()
+    return a, b
+
+
+def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Plausible links among the sets under each key; rows come sorted by key."""
+
+    def links(keys: list[int], nodes: list[int], sketches: list[bytes]) -> pa.RecordBatch:
+        a, b, start = [], [], 0
+        for end in range(1, len(keys) + 1):
+            if end == len(keys) or keys[end] != keys[start]:
+                if end - start > 1:
+                    found = plausible_links(np.array(nodes[start:end]), sketches[start:end])
+                    a += found[0]
+                    b += found[1]
+                start = end
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    held: tuple[list, list, list] = ([], [], [])
+    for batch in batches:
+        for column, name in zip(held, ("key", "node", "sketch")):
+            column.extend(batch.column(name).to_pylist())
+        # The last key may go on in the next batch.
+        last = bisect_left(held[0], held[0][-1]) if held[0] else 0
+        if last:
+            yield links(*(column[:last] for column in held))
+            held = tuple(column[last:] for column in held)
+    yield links(*held)
+
+
 def _candidate_groups(signed: DataFrame) -> DataFrame:
-    """``(node, component)`` of the large sets that agree on a part with another set."""
+    """``(node, component)`` of the large sets that may be linked with another set.
+
+    Such sets agree on a part, and their sketches differ little enough.
+    """
     shared = (
-        signed.select("set_key", F.explode("parts").alias("key"))
+        signed.select("set_key", F.explode(F.flatten("parts")).alias("key"))
         .groupBy("key")
-        .agg(F.min("set_key").alias("a"), F.max("set_key").alias("high"))
-        .where("a < high")
-        .select("key", "a")
-        .checkpoint()
+        .agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+        .where("low < high")
+        .select("key")
     )
     bits = signed.sparkSession.sparkContext.broadcast(keyfilter.build(shared, "key"))
 
-    def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch[batch.parts.map(len) > 0]
-            if not len(batch):
-                continue
-            keys = np.concatenate(batch.parts.to_list())
-            owner = np.repeat(batch.set_key.to_numpy(np.int64), batch.parts.map(len))
-            hit = keyfilter.may_hold(bits.value, keys.view(np.uint64))
-            yield pd.DataFrame({"b": owner[hit], "key": keys[hit]})
+            keys, nodes, sketches = [], [], []
+            rows = (batch.column(name) for name in ("set_key", "parts", "sketches"))
+            for node, parts, sketched in zip(*rows):
+                for part, one in zip(parts.values or (), sketched.as_py()):
+                    part = part.values.to_numpy()
+                    part = part[keyfilter.may_hold(bits.value, part.view(np.uint64))]
+                    keys += part.tolist()
+                    nodes += [node.as_py()] * len(part)
+                    sketches += [one] * len(part)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary())],
+                names=["key", "node", "sketch"],
+            )
 
     edges = (
-        signed.where("set_key IS NOT NULL")
-        .select("set_key", "parts")
-        .mapInPandas(keep_shared, "b long, key long")
-        .join(shared, "key")
-        .where("a != b")
-        .select("a", "b")
+        signed.where("n_shingles > 0")
+        .select("set_key", "parts", "sketches")
+        .mapInArrow(keep_shared, "key long, node long, sketch binary")
+        .groupBy("key", "node")
+        .agg(F.first("sketch").alias("sketch"))
+        .repartition("key")
+        .sortWithinPartitions("key", "node")
+        .mapInArrow(_link_runs, "a long, b long")
     )
     return connected_components(edges)
 
@@ -312,7 +390,8 @@ def _grouped(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     signed = documents.mapInArrow(
         lambda batches: _signatures(batches, shingle, percent),
         "doc_id long, text_key long, row_key long, n_shingles long, set_key long, "
-        "subsets array<long>, subset_sizes array<long>, parts array<long>",
+        "subsets array<long>, subset_sizes array<long>, parts array<array<long>>, "
+        "sketches array<binary>",
     ).checkpoint()
     links = _small_links(signed, percent).union(_large_links(documents, signed, shingle, percent))
     roots = connected_components(links).withColumnRenamed("node", "set_key")
