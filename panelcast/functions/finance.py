@@ -80,9 +80,9 @@ def to_price(base: Column | str, log_return: Column | str) -> Column:
 def clip_return(
     log_return: Column | str, low: float = K.CLIP_LOW, high: float = K.CLIP_HIGH
 ) -> Column:
-    """Hold a log return to ``[ln low, ln high]``; null stays null."""
+    """Hold a log return to ``[ln low, ln high]``; null and NaN give null."""
     r = _col(log_return)
-    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(math.log(low))), F.lit(math.log(high))))
+    return F.when(r.isNotNull() & ~F.isnan(r), F.least(F.greatest(r, F.lit(math.log(low))), F.lit(math.log(high))))
 
 
 def confidence_score(price: Column | str, rmse: Column | str) -> Column:

@@ -10,7 +10,8 @@ _PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _DMY = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 _MDY = _DMY
-_YMD_HMS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_YMD_HMS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+_PART = r"^[0-9]+([.]0*)?$"
 _MONTH_KEY = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
@@ -49,16 +50,21 @@ def parse_month_day_year(c: Column | str) -> Column:
 
 
 def date_from_parts(c: Column | str) -> Column:
-    """Build a DATE from three '-'-separated parts read as month, day and year numbers.
+    """Build a DATE from the first three '-'-separated parts: month, day and year numbers.
 
-    A part that is not a number, or parts that form no real date, give null.
+    Parts may have outer white space and a fraction of zeros, like ``5.0``; further
+    parts are ignored. A missing or other part, a year outside 1000..9999, or parts that
+    form no real date give null.
     """
-    parts = F.split(strip_ws(c), "-")
-    month = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    day = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    year = F.try_element_at(parts, F.lit(3)).try_cast("int")
+    parts = F.split(_col(c), "-")
+
+    def number(place: int) -> Column:
+        text = strip_ws(F.try_element_at(parts, F.lit(place)))
+        return F.when(text.rlike(_PART), F.substring_index(text, ".", 1).try_cast("int"))
+
+    month, day, year = number(1), number(2), number(3)
     ts = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(F.size(parts) == 3, ts.cast("date"))
+    return F.when(year.between(1000, 9999), ts.cast("date"))
 
 
 def parse_observation_time(c: Column | str) -> Column:

@@ -106,6 +106,29 @@ def apply_part_fallback(quotes: DataFrame, limit: float = K.DATE_FAILURE_LIMIT)
     )
 
 
+def clean_with_part_fallback(quotes: DataFrame, limit: float = K.DATE_FAILURE_LIMIT) -> DataFrame:
+    """Clean quote rows, building all dates part by part where too many fail to parse.
+
+    Like :func:`clean_quote_rows`, with ``by_parts`` for the instruments it was done for.
+    """
+    decision = quote_date_failure_rate(quotes, limit).select(
+        "instrument_id", F.col("use_part_fallback").alias("by_parts")
+    )
+    return clean_quote_rows(apply_part_fallback(quotes, limit)).join(decision, "instrument_id").select(
+        "instrument_id",
+        "quote_date",
+        "price",
+        "open",
+        "high",
+        "low",
+        "fallback_price",
+        "repaired_price",
+        "by_parts",
+        "loaded_at",
+        "line_no",
+    )
+
+
 def quote_repair_audit(quotes: DataFrame) -> DataFrame:
     """Count per instrument how quote rows fared: bad date, price kept, fallback used, nulled.
 

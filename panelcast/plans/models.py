@@ -295,9 +295,12 @@ def save_and_reload_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_feature_importances(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Each tree model's ``k`` most important predictors by its own importance measure."""
-    wl = Workload(spark, source_dir)
+    return top_importances(Workload(spark, source_dir), k)
+
+
+def top_importances(wl: Workload, k: int) -> DataFrame:
     rows = mdl.feature_importances(ensure_models(wl))
-    imp = spark.createDataFrame(rows, "model string, feature string, importance double")
+    imp = wl.spark.createDataFrame(rows, "model string, feature string, importance double")
     w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature").asc())
     return imp.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "model", "rank", "feature", "importance"

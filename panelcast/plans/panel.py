@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import align, cleaning, profile, quality, resample
 from panelcast.plans.workload import Workload
-from panelcast.sources import RAW_TABLES
+from panelcast.sources import RAW_TABLES, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,11 @@ def quote_date_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.quote_date_failure_rate(Workload(spark, source_dir).raw("quote_rows"))
 
 
+def quote_part_fallback_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archived quote rows, with dates built part by part where over a tenth fail to parse."""
+    return cleaning.clean_with_part_fallback(read_raw(spark, source_dir, "archive_quotes"))
+
+
 def parse_indicator_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Indicator observations with parsed times; rows with unreadable dates dropped."""
     return Workload(spark, source_dir).parsed_obs()

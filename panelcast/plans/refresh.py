@@ -9,6 +9,7 @@ rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast import constants as K
 from panelcast.operators import cleaning, quality
@@ -29,7 +30,9 @@ def write_partitioned_panel(panel: DataFrame, store: TableStore, table: str) ->
 
 
 def read_partitioned_panel(store: TableStore, spark, table: str) -> DataFrame:
-    return spark.read.parquet(store.path(table)).select(*K.PANEL_COLUMNS)
+    """The table's rows; Spark infers a narrower type for ids from the folder names."""
+    panel = spark.read.parquet(store.path(table)).withColumn("instrument_id", F.col("instrument_id").cast("bigint"))
+    return panel.select(*K.PANEL_COLUMNS)
 
 
 def affected_instruments(new_quotes: DataFrame, new_obs: DataFrame, panel_inputs: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ Stage outputs (panel, features, splits, scoreboard, models) live in a
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -68,12 +67,39 @@ def read_quotes_csv(spark: SparkSession, path: str, instrument_id: int | None =
     return df
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    directory = sc.getCheckpointDir()
-    if directory:
-        return directory
-    return spark.conf.get("spark.checkpoint.dir", None)
+STORE_SETTING = "spark.panelcast.store.dir"
+
+# Part of every store's name: raise it when stages compute something else than before.
+STAGES_VERSION = 2
+
+
+def _store_root(spark: SparkSession) -> str | None:
+    """The shared folder for stage tables: our own setting, else the checkpoint folder.
+
+    The session's setting comes before the context's folder, which Spark makes anew for
+    every application.
+    """
+    return (
+        spark.conf.get(STORE_SETTING, None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
+
+
+def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """A hash of the delivered files: their paths, sizes and modification times."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        found = fs.listFiles(path, True)
+        while found.hasNext():
+            file = found.next()
+            files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join([str(STAGES_VERSION), *sorted(files)]).encode()).hexdigest()[:16]
 
 
 class TableStore:
@@ -110,18 +136,16 @@ class TableStore:
 
 
 def default_store(spark: SparkSession, source_dir: str) -> TableStore:
-    """The store of this application for one input folder.
+    """The store of the stages built from the files now in one input folder.
 
-    It lives under the session's ``spark.checkpoint.dir``, the shared folder the
-    cluster names, in a subfolder per application and input folder, so runs never
-    overwrite each other's tables.
+    It lives in the shared folder that ``spark.panelcast.store.dir`` names, else in
+    ``spark.checkpoint.dir``, under the fingerprint of the input files. A later
+    application finds the same store and resumes from it. When files are added or
+    replaced, the fingerprint changes, and every stage is built anew.
     """
-    base = _checkpoint_dir(spark)
+    base = _store_root(spark)
     if not base:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a shared folder "
-            "(SparkContext.setCheckpointDir) before running panel jobs"
+            "spark.checkpoint.dir is not set: set it to a shared folder before running panel jobs"
         )
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return TableStore(f"{base.rstrip('/')}/panelcast/{app}/{tag}")
+    return TableStore(f"{base.rstrip('/')}/panelcast/{input_fingerprint(spark, source_dir)}")
