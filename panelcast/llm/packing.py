@@ -14,6 +14,8 @@ need no padding.
 from __future__ import annotations
 
 import os
+import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,34 +33,39 @@ PIECES = (
     "doc_id long, start long, length long, tokens binary, doc_tokens long, "
     "sequence_id long, offset long"
 )
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 500_000
 
 
-class WordTokens(dict):
-    """Token ids of each word as little-endian 32-bit numbers, encoded when first asked for.
+class WordTokens:
+    """Encodes texts through a table of the words met so far.
 
     The tokenizer must drop white space and never join text across it, so that a
     text's ids are those of its words in turn.
     """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str | None, end: bytes) -> bytes:
-        if len(self) > _CACHED_WORDS:
-            self.clear()
-        words = (text or "").replace("\n", " ").split(" ")
-        return b"".join(map(self.__getitem__, words)) + end
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text as little-endian 32-bit numbers."""
+        if len(self.known) > _CACHED_WORDS:
+            self.known.clear()
+        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*words) - self.known.keys())
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = array("I", found.ids)
+            if sys.byteorder == "big":
+                ids.byteswap()
+            self.known[word] = ids.tobytes()
+        encoded = [b"".join(map(self.known.__getitem__, own)) for own in words]
+        for word in new:
+            if len(word) > 64:
+                del self.known[word]
+        return encoded
 
 
 def place(lengths: np.ndarray, sequences: int, size: int) -> list[tuple[int, int, int, int, int]]:
@@ -166,10 +173,11 @@ def pack(documents: DataFrame, tokenizer_json: str, end_id: int, size: int = SEQ
                 )
             first += 1 + max((x[5] for x in placed), default=-1)
 
-        for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            for doc_id, text in zip(ids, batch.column("text")):
-                tokens = words.encode(text.as_py(), end)
+        parts = (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256))
+        for part in parts:
+            encoded = words.encode(part.column("text").to_pylist())
+            for doc_id, tokens in zip(part.column("doc_id").to_pylist(), encoded):
+                tokens += end
                 pending.append((doc_id, 0, tokens, len(tokens) // 4))
                 held += len(tokens) // 4
                 if held >= BLOCK_SEQUENCES * size:
