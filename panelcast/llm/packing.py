@@ -17,6 +17,7 @@ import os
 import sys
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ PIECES = (
     "doc_id long, start long, length long, tokens binary, doc_tokens long, "
     "sequence_id long, offset long"
 )
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 
 
 class WordTokens:
@@ -68,6 +69,12 @@ class WordTokens:
         return encoded
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The encoder of this process, whose table serves all tasks that run in it."""
+    return WordTokens(tokenizer_json)
+
+
 def place(lengths: np.ndarray, sequences: int, size: int) -> list[tuple[int, int, int, int, int]]:
     """Fill ``sequences`` of ``size`` tokens exactly with pieces of the given lengths.
 
@@ -158,7 +165,7 @@ def pack(documents: DataFrame, tokenizer_json: str, end_id: int, size: int = SEQ
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(shared.value)
+        words = word_tokens(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 33
         pending, held = [], 0
