@@ -93,8 +93,10 @@ def sketch(items: np.ndarray, differing: int) -> bytes:
     """A bitmap in which linked sets differ in at most ``differing`` places.
 
     An element flips the bit that its key selects. The first four bytes hold the bound.
+    The bitmap stops growing at 64 bytes, since every part of the set carries it; it then
+    keeps fewer sets apart, and never separates linked ones.
     """
-    bits = 64 * (differing // 16 + 1)
+    bits = 64 * min(differing // 16 + 1, 8)
     odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.int32(differing).tobytes() + np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -276,9 +278,8 @@ def _candidate_groups(signed: DataFrame) -> DataFrame:
         signed.where("n_shingles > 0")
         .select("set_key", "parts", "sketches")
         .mapInArrow(keep_shared, "key long, node long, sketch binary")
-        .groupBy("key", "node")
-        .agg(F.first("sketch").alias("sketch"))
         .repartition("key")
+        .dropDuplicates(["key", "node"])
         .sortWithinPartitions("key", "node")
         .mapInArrow(_link_runs, "a long, b long")
     )
