@@ -6,8 +6,11 @@ rows pass, and the exact join behind it stays right.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 26
@@ -38,3 +41,14 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each 64-bit key whether the bitmap's keys may include it."""
     slot = keys & np.uint64(SLOTS - 1)
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def matcher(keys: DataFrame, column: str) -> Callable[[str | Column], Column]:
+    """A condition on a column of 64-bit keys: whether ``keys`` may include each."""
+    bits = keys.sparkSession.sparkContext.broadcast(build(keys, column))
+
+    @F.pandas_udf("boolean")
+    def may_match(found: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bits.value, found.to_numpy(np.int64).view(np.uint64)))
+
+    return may_match

@@ -11,8 +11,8 @@ no further comparison.
 *Large sets* scan inverted lists. A set is cut into more parts than there are elements in
 which linked sets of its size can differ, so linked sets agree on a whole part. Sets
 that agree on a part, and whose bitmaps of elements differ little enough, fall into one
-candidate group. Within a group, each set scans the
-inverted lists of its rarest elements to find the sets that may be similar.
+candidate group. Within a group, each set scans the inverted lists of its rarest elements
+to find the sets that may be similar.
 
 A set counts as small as long as its subsets cost less than reading it again for the
 scan. Exact copies are compared once, and tasks return only the links that hold a
@@ -21,7 +21,7 @@ component together, so a group of copies never becomes a list of all its pairs.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import combinations
 from math import comb
@@ -38,6 +38,10 @@ from panelcast.llm.hashing import mix64, shingle_set
 
 # Shingles that one block of a candidate group may hold in a task (8 bytes each).
 BLOCK_SHINGLES = 1_000_000
+# Places in the bitmap that stands for a large set, and in that of a set of over WIDE elements.
+SKETCH_BITS = 512
+WIDE_SKETCH_BITS = 2048
+WIDE = 1000
 
 
 class SizeRules:
@@ -53,7 +57,7 @@ class SizeRules:
         # First sizes of the classes of large sets; linked sets are at most one class apart.
         self.classes = [self.small + 1]
         while self.classes[-1] < 1 << 40:
-            self.classes.append(self.most(self.classes[-1]) + 1)
+            self.classes.append(self.most(self.most(self.classes[-1]) + 1) + 1)
 
     def least(self, size: int) -> int:
         """Fewest elements that a linked set can share with a set of this size."""
@@ -89,22 +93,20 @@ def subset_keys(items: np.ndarray, rules: SizeRules) -> tuple[np.ndarray, np.nda
     return np.concatenate(keys), np.concatenate(sizes)
 
 
-def sketch(items: np.ndarray, differing: int) -> bytes:
-    """A bitmap in which linked sets differ in at most ``differing`` places.
+def sketch(items: np.ndarray) -> bytes:
+    """A bitmap in which each element flips the bit that its key selects.
 
-    An element flips the bit that its key selects. The first four bytes hold the bound.
-    The bitmap stops growing at 64 bytes, since every part of the set carries it; it then
-    keeps fewer sets apart, and never separates linked ones.
+    The bitmaps of two sets differ in no more places than the sets have elements apart.
     """
-    bits = 64 * min(differing // 16 + 1, 8)
-    odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-    return np.int32(differing).tobytes() + np.packbits(odd.astype(np.uint8)).tobytes()
+    places = WIDE_SKETCH_BITS if len(items) > WIDE else SKETCH_BITS
+    odd = np.bincount((items % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def part_keys(items: np.ndarray, rules: SizeRules) -> tuple[list[np.ndarray], list[bytes]]:
+def part_keys(items: np.ndarray, rules: SizeRules) -> np.ndarray:
     """Keys of a large set's parts, cut for its own size class and for the next one.
 
-    Returns them by class, each with the set's sketch for that class.
+    The next class counts only if the set can link with sets of that size.
 
     A part holds the elements in one range of key values. There are half as many parts
     again as needed, and only the fullest count, as many as linked sets need to agree on
@@ -114,9 +116,10 @@ def part_keys(items: np.ndarray, rules: SizeRules) -> tuple[list[np.ndarray], li
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(items), dtype=np.uint64)])
     own = bisect_right(rules.classes, len(items)) - 1
-    keys, sketches = [], []
-    for at in (own, own + 1):
-        needed = rules.differing(rules.most(rules.classes[at])) + 1
+    last = bisect_right(rules.classes, rules.most(len(items))) - 1
+    keys = []
+    for at in range(own, last + 1):
+        needed = rules.differing(rules.classes[at + 1] - 1) + 1
         parts = needed + needed // 2
         borders = (np.arange(1, parts) * (2.0**64 / parts)).astype(np.uint64)
         ends = np.concatenate([[0], np.searchsorted(items, borders), [len(items)]])
@@ -124,8 +127,7 @@ def part_keys(items: np.ndarray, rules: SizeRules) -> tuple[list[np.ndarray], li
         full = held >= np.partition(held, parts - needed)[parts - needed]
         place = np.arange(parts, dtype=np.uint64) + np.uint64(at << 40)
         keys.append(mix64(mix64(sums[ends[1:]] - sums[ends[:-1]]) + mix64(place))[full])
-        sketches.append(sketch(items, needed - 1))
-    return keys, sketches
+    return np.concatenate(keys)
 
 
 def set_key(items: np.ndarray) -> int | None:
@@ -149,9 +151,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -
             keys.append(set_key(items))
             subsets.append(small[0].view(np.int64))
             subset_sizes.append(small[1])
-            by_class, sketched = part_keys(items, rules) if size > rules.small else ([], [])
-            parts.append([x.view(np.int64) for x in by_class])
-            sketches.append(sketched)
+            parts.append(part_keys(items, rules).view(np.int64) if size > rules.small else none)
+            sketches.append(sketch(items) if size > rules.small else None)
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [
@@ -160,12 +161,12 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -
                 pa.array(keys, pa.int64()),
                 pa.array(subsets, longs),
                 pa.array(subset_sizes, longs),
-                pa.array(parts, pa.list_(longs)),
-                pa.array(sketches, pa.list_(pa.binary())),
+                pa.array(parts, longs),
+                pa.array(sketches, pa.binary()),
             ],
             names=[
                 "doc_id", "text_key", "row_key", "n_shingles", "set_key", "subsets", "subset_sizes", "parts",
-                "sketches",
+                "sketch",
             ],
         )
 
@@ -198,59 +199,77 @@ def _small_links(signed: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def plausible_links(nodes: np.ndarray, sketches: list[bytes]) -> tuple[list[int], list[int]]:
+def may_link(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with sketches ``a`` and ``b`` and sizes ``n`` and ``m`` can be similar enough.
+
+    All sketches are as long as wide ones here. Against a short one, a wide one is folded.
+    """
+    apart = a ^ b
+    folds = WIDE_SKETCH_BITS // SKETCH_BITS
+    folded = np.bitwise_xor.reduce(apart.reshape(len(apart), folds, SKETCH_BITS // 64), axis=1)
+    places = np.where(
+        np.minimum(n, m) > WIDE, np.bitwise_count(apart).sum(axis=1), np.bitwise_count(folded).sum(axis=1)
+    )
+    return places <= (100 - percent) * (n + m) // (100 + percent)
+
+
+def plausible_links(
+    nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that connect all sets whose sketches differ little enough for a link."""
-    if len(nodes) == 2 and sketches[0] == sketches[1]:
-        return [nodes[0]], [nodes[1]]
-    differing = np.frombuffer(sketches[0][:4], np.int32)[0]
-    bits = np.frombuffer(b"".join(s[4:] for s in sketches), np.uint64).reshape(len(nodes), -1)
     group = np.arange(len(nodes))
     a, b = [], []
     for i in range(len(nodes) - 1):
         others = np.flatnonzero(group != group[i])
         others = others[others > i]
-        near = others[np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= differing]
+        near = others[may_link(sketches[others], sketches[i], sizes[others], sizes[i], percent)]
         joined, one = np.unique(group[near], return_index=True)
         if len(joined):
             group[np.isin(group, joined)] = group[i]
             a += [nodes[i]] * len(joined)
             b += nodes[near[one]].tolist()
-    return a, b
+    return np.array(a, np.int64), np.array(b, np.int64)
 
 
-def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_runs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Plausible links among the sets under each key; rows come sorted by key."""
 
-    def links(keys: list[int], nodes: list[int], sketches: list[bytes]) -> pa.RecordBatch:
-        a, b, start = [], [], 0
-        for end in range(1, len(keys) + 1):
-            if end == len(keys) or keys[end] != keys[start]:
-                if end - start > 1:
-                    found = plausible_links(np.array(nodes[start:end]), sketches[start:end])
-                    a += found[0]
-                    b += found[1]
-                start = end
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    held: tuple[list, list, list] = ([], [], [])
+    def links(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        lengths = np.diff(starts, append=len(keys))
+        i = starts[lengths == 2]
+        i = i[may_link(sketches[i], sketches[i + 1], sizes[i], sizes[i + 1], percent)]
+        found = [(nodes[i], nodes[i + 1])]
+        for start, length in zip(starts[lengths > 2], lengths[lengths > 2]):
+            run = slice(start, start + length)
+            found.append(plausible_links(nodes[run], sizes[run], sketches[run], percent))
+        a, b = (np.concatenate(ends) for ends in zip(*found))
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    held = None
     for batch in batches:
-        for column, name in zip(held, ("key", "node", "sketch")):
-            column.extend(batch.column(name).to_pylist())
+        if not len(batch):
+            continue
+        rows = [batch.column(name).to_numpy() for name in ("key", "node", "n_shingles")]
+        bits = b"".join(x.ljust(WIDE_SKETCH_BITS // 8, b"\0") for x in batch.column("sketch").to_pylist())
+        rows.append(np.frombuffer(bits, np.uint64).reshape(len(batch), -1))
+        held = rows if held is None else [np.concatenate(pair) for pair in zip(held, rows)]
         # The last key may go on in the next batch.
-        last = bisect_left(held[0], held[0][-1]) if held[0] else 0
+        last = np.searchsorted(held[0], held[0][-1])
         if last:
             yield links(*(column[:last] for column in held))
-            held = tuple(column[last:] for column in held)
-    yield links(*held)
+            held = [column[last:] for column in held]
+    if held is not None:
+        yield links(*held)
 
 
-def _candidate_groups(signed: DataFrame) -> DataFrame:
+def _candidate_groups(signed: DataFrame, percent: int) -> DataFrame:
     """``(node, component)`` of the large sets that may be linked with another set.
 
     Such sets agree on a part, and their sketches differ little enough.
     """
     shared = (
-        signed.select("set_key", F.explode(F.flatten("parts")).alias("key"))
+        signed.select("set_key", F.explode("parts").alias("key"))
         .groupBy("key")
         .agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
         .where("low < high")
@@ -260,28 +279,25 @@ def _candidate_groups(signed: DataFrame) -> DataFrame:
 
     def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes, sketches = [], [], []
-            rows = (batch.column(name) for name in ("set_key", "parts", "sketches"))
-            for node, parts, sketched in zip(*rows):
-                for part, one in zip(parts.values or (), sketched.as_py()):
-                    part = part.values.to_numpy()
-                    part = part[keyfilter.may_hold(bits.value, part.view(np.uint64))]
-                    keys += part.tolist()
-                    nodes += [node.as_py()] * len(part)
-                    sketches += [one] * len(part)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary())],
-                names=["key", "node", "sketch"],
-            )
+            for start in range(0, len(batch), 500):
+                rows = batch.slice(start, 500)
+                parts = rows.column("parts")
+                key = parts.flatten()
+                of = np.repeat(np.arange(len(rows)), parts.value_lengths().to_numpy())
+                kept = keyfilter.may_hold(bits.value, key.to_numpy().view(np.uint64))
+                own = rows.select(["set_key", "n_shingles", "sketch"]).take(pa.array(of[kept]))
+                yield pa.RecordBatch.from_arrays(
+                    [key.filter(pa.array(kept)), *own.columns], names=["key", "node", "n_shingles", "sketch"]
+                )
 
     edges = (
-        signed.where("n_shingles > 0")
-        .select("set_key", "parts", "sketches")
-        .mapInArrow(keep_shared, "key long, node long, sketch binary")
+        signed.where("sketch IS NOT NULL")
+        .select("set_key", "n_shingles", "parts", "sketch")
+        .mapInArrow(keep_shared, "key long, node long, n_shingles long, sketch binary")
         .repartition("key")
         .dropDuplicates(["key", "node"])
         .sortWithinPartitions("key", "node")
-        .mapInArrow(_link_runs, "a long, b long")
+        .mapInArrow(lambda batches: _link_runs(batches, percent), "a long, b long")
     )
     return connected_components(edges)
 
@@ -333,12 +349,11 @@ def links_within(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
 def _large_links(documents: DataFrame, signed: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links among the large sets of each candidate group.
 
-    One document of each set is read again for its elements. Small groups share a
-    task. A group of more than ``BLOCK_SHINGLES`` is cut into blocks, and each pair
+    One document of each set is read again, and its text goes to the tasks that compare
+    it: it takes less room there than the keys of its elements. Small groups share a task. A group of more than ``BLOCK_SHINGLES`` is cut into blocks, and each pair
     of its blocks is a task of its own.
     """
-    spark = documents.sparkSession
-    members = _candidate_groups(signed).join(
+    members = _candidate_groups(signed, percent).join(
         signed.groupBy(F.col("set_key").alias("node")).agg(
             F.min("n_shingles").alias("n"), F.min("row_key").alias("row_key")
         ),
@@ -347,14 +362,7 @@ def _large_links(documents: DataFrame, signed: DataFrame, shingle: int, percent:
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     members = members.join(sizes, "component").checkpoint()
     bundles = 1 + (members.agg(F.sum("n")).first()[0] or 0) // (BLOCK_SHINGLES // 4)
-    bits = spark.sparkContext.broadcast(keyfilter.build(members, "row_key"))
-
-    def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch[keyfilter.may_hold(bits.value, batch.row_key.to_numpy(np.int64).view(np.uint64))]
-            items = [shingle_set(text, shingle).tobytes() for text in batch.text]
-            yield pd.DataFrame({"row_key": batch.row_key, "items": items})
-
+    may_be_member = keyfilter.matcher(members, "row_key")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     tasks = members.select(
         "node",
@@ -370,13 +378,13 @@ def _large_links(documents: DataFrame, signed: DataFrame, shingle: int, percent:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node")
-        sets = [np.frombuffer(x, np.uint64) for x in group["items"]]
+        sets = [shingle_set(text, shingle) for text in group.text]
         a, b = links_within(group.node.to_numpy(), sets, percent)
         return pd.DataFrame({"a": a, "b": b})
 
     return (
         documents.select("row_key", "text")
-        .mapInPandas(elements, "row_key long, items binary")
+        .where(may_be_member("row_key"))
         .join(tasks, "row_key")
         .groupBy("bundle", "i", "j")
         .applyInPandas(compare, "a long, b long")
@@ -384,22 +392,21 @@ def _large_links(documents: DataFrame, signed: DataFrame, shingle: int, percent:
 
 
 def _grouped(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``(doc_id, text_key, n_shingles, root)`` per row; ``root`` is one key per component."""
+    """``(doc_id, text_key, row_key, n_shingles, root)`` per row; ``root`` is one key per component."""
     documents = documents.select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id", "text").alias("row_key"), "text"
     )
     signed = documents.mapInArrow(
         lambda batches: _signatures(batches, shingle, percent),
         "doc_id long, text_key long, row_key long, n_shingles long, set_key long, "
-        "subsets array<long>, subset_sizes array<long>, parts array<array<long>>, "
-        "sketches array<binary>",
+        "subsets array<long>, subset_sizes array<long>, parts array<long>, sketch binary",
     ).checkpoint()
     links = _small_links(signed, percent).union(_large_links(documents, signed, shingle, percent))
     roots = connected_components(links).withColumnRenamed("node", "set_key")
     return (
-        signed.select("doc_id", "text_key", "n_shingles", "set_key")
+        signed.select("doc_id", "text_key", "row_key", "n_shingles", "set_key")
         .join(roots, "set_key", "left")
-        .select("doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("root"))
+        .select("doc_id", "text_key", "row_key", "n_shingles", F.coalesce("component", "set_key").alias("root"))
     )
 
 
@@ -429,19 +436,26 @@ def keep_one_of_each(documents: DataFrame, shingle: int = 5, percent: int = 80)
     Documents without words all stay. Of rows with equal id and text, one stays.
     """
     row = F.struct("doc_id", "text_key")
-    rows = _grouped(documents, shingle, percent)
-    copies = rows.groupBy("doc_id", "text_key", "root").agg(F.count("*").alias("copies"))
+    rows = _grouped(documents, shingle, percent).withColumn("root", F.coalesce("root", F.xxhash64(row)))
+    copies = rows.groupBy("doc_id", "text_key", "row_key", "root").agg(F.count("*").alias("copies"))
     kept = (
-        copies.groupBy(F.coalesce("root", F.xxhash64("doc_id", "text_key")).alias("root"))
-        .agg(F.min_by(F.struct("doc_id", "text_key", "copies"), row).alias("kept"))
+        copies.groupBy("root")
+        .agg(F.min_by(F.struct("doc_id", "text_key", "copies"), row).alias("kept"), F.sum("copies").alias("n"))
         .select(
-            F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"), "kept.copies"
+            "root",
+            "n",
+            F.col("kept.doc_id").alias("kept_id"),
+            F.col("kept.text_key").alias("kept_key"),
+            "kept.copies",
         )
         .checkpoint()
     )
-    same = documents["doc_id"].eqNullSafe(F.col("kept_id")) & (
-        F.xxhash64(documents["text"]) == F.col("kept_key")
-    )
-    single = documents.join(kept.where("copies = 1").hint("shuffle_hash"), same, "left_semi")
-    repeated = documents.join(kept.where("copies > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.union(repeated)
+    # Documents that are alone in their component stay without a join.
+    may_share = keyfilter.matcher(kept.where("n > 1"), "root")
+    may_leave = keyfilter.matcher(rows.where(may_share("root")), "row_key")(F.xxhash64("doc_id", "text"))
+    alone, others = documents.where(~may_leave), documents.where(may_leave)
+    same = others["doc_id"].eqNullSafe(F.col("kept_id")) & (F.xxhash64(others["text"]) == F.col("kept_key"))
+    kept = kept.select("kept_id", "kept_key", "copies")
+    single = others.join(kept.where("copies = 1").hint("shuffle_hash"), same, "left_semi")
+    repeated = others.join(kept.where("copies > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return alone.union(single).union(repeated)
