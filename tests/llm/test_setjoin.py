@@ -52,3 +52,23 @@ def test_empty_and_repeated_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words here"), (None, "a b c d e f")]
     found = setjoin.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.n_shingles, r.component_id) for r in found) == [(1, 1), (2, 1), (2, 1), (2, 1)]
+
+
+def test_keep_one_of_each(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [
+        (5, " ".join(words), "a"),
+        (3, " ".join([*words, "end"]), "b"),
+        (3, " ".join([*words, "end"]), "c"),
+        (7, "a text that no other document shares", "d"),
+        (8, None, "e"),
+        (8, None, "f"),
+        (9, "", "g"),
+        (10, "", "h"),
+        (None, " ".join(words[::-1]), "i"),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, root string")
+    kept = setjoin.keep_one_of_each(documents)
+    assert kept.columns == documents.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 7, 8, 9, 10]
+    assert setjoin.keep_one_of_each(documents.limit(0)).count() == 0
