@@ -6,8 +6,8 @@ decides whether it moves on. After an insertion or deletion, two walks soon meet
 again. Hashing a few sampled positions therefore gives most edited copies the key of
 their original, and repeating this with other coins and samples finds the rest.
 
-Walks start at every ``STRIDE``-th word of a document and at the first ``STRIDE`` words
-of a benchmark item, so that one pair of starts lines up wherever a passage begins.
+Walks start at every ``STRIDE``-th word of a document and at every word of a benchmark
+item, so that starts line up all along a passage, whichever of its words were edited.
 Every candidate is then checked by its exact edit distance over the whole item.
 """
 
@@ -25,17 +25,19 @@ from pyspark.sql import functions as F
 from panelcast.llm import keyfilter
 from panelcast.llm.hashing import mix64
 
-STRIDE = 6
-WALK_STEPS = 16
-SAMPLED_STEPS = 7
+STRIDE = 3
+WALK_STEPS = 10
+SAMPLED_STEPS = 5
 # Shorter items say too little to tell a passage from ordinary prose.
 MIN_ITEM_WORDS = 12
 # Longer items are compared in parts of at most this many words.
 PART_WORDS = 256
 MAX_EDIT_SHARE = 0.2
-# Passages with one word in twenty edited are found this surely, from one start alone.
+# Passages with as many edits as allowed are found this surely.
 RECALL = 0.95
-TYPICAL_EDIT_SHARE = 0.05
+# What walks meet past the end of an item and of a text. No word has these keys, so a
+# walk that leaves an item matches nothing.
+_PAST_ITEM, _PAST_TEXT = np.full(WALK_STEPS, 1 << 40, np.uint64), np.full(WALK_STEPS, 1 << 41, np.uint64)
 
 _SPACES = bytes(
     c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
@@ -53,7 +55,7 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(_SPACES).split()
 
 
-def repetitions(recall: float, edit_share: float = TYPICAL_EDIT_SHARE) -> int:
+def repetitions(recall: float, edit_share: float = MAX_EDIT_SHARE) -> int:
     """How many hashes one pair of starts needs to agree on one of them with ``recall``.
 
     A hash agrees when no sampled word was edited, and the walks are in step, which
@@ -63,13 +65,15 @@ def repetitions(recall: float, edit_share: float = TYPICAL_EDIT_SHARE) -> int:
     return ceil(log(1 - recall) / log(1 - agree))
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
-    """``count`` keys per start. ``words`` must go on for ``WALK_STEPS`` after any start.
+def walk_keys(words: np.ndarray, starts: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """``count`` keys per start, and which of them tell enough to be compared.
 
-    The first walk moves on at every step and samples its first words, so that a run
-    of ``SAMPLED_STEPS`` equal words always has one equal key.
+    ``words`` must go on for ``WALK_STEPS`` after any start. The first walk moves on at
+    every step and samples its first words, so that a run of ``SAMPLED_STEPS`` equal
+    words always has one equal key. A walk that lingers on fewer words tells too little.
     """
     keys = np.empty((count, len(starts)), np.uint64)
+    telling = np.empty((count, len(starts)), bool)
     odd = np.uint64(0x9E3779B97F4A7C15)
     for n in range(count):
         sampled = np.random.default_rng(n).permutation(WALK_STEPS)[:SAMPLED_STEPS] if n else range(SAMPLED_STEPS)
@@ -81,7 +85,8 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
                 key = (key + word) * odd
             at += ((word >> np.uint64(step)) & np.uint64(1)).astype(np.int64) if n else 1
         keys[n] = mix64(key)
-    return keys
+        telling[n] = at - starts >= SAMPLED_STEPS
+    return keys, telling
 
 
 def item_parts(text: str | None) -> list[list[bytes]]:
@@ -124,27 +129,36 @@ def best_match(item: list[bytes], text: list[bytes]) -> tuple[int, int, int]:
     return edits, end - back, end
 
 
-def _benchmark_keys(benchmark: DataFrame, count: int) -> DataFrame:
-    """``(key, item_id, part, words)`` for the first starts of every item part."""
+def _benchmark_parts(benchmark: DataFrame) -> DataFrame:
+    """``(item_id, words, part_key)`` for every item part; the key is a hash of the words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            ids, parts = [], []
             for item_id, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
-                for part, words in enumerate(item_parts(text)):
-                    padded = np.concatenate([short_keys(words), np.zeros(WALK_STEPS + STRIDE, np.uint64)])
-                    keys = walk_keys(padded, np.arange(STRIDE), count).view(np.int64).ravel()
-                    joined = b" ".join(words).decode("utf-8", "replace")
-                    rows += [(key, item_id, part, joined) for key in keys.tolist()]
-            columns = list(zip(*rows)) or [(), (), (), ()]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["key", "item_id", "part", "words"]
-            )
+                for words in item_parts(text):
+                    ids.append(item_id)
+                    parts.append(b" ".join(words).decode("utf-8", "replace"))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(parts, pa.string())], names=["item_id", "words"])
+
+    parts = benchmark.select("item_id", "text").mapInArrow(run, "item_id long, words string")
+    return parts.distinct().withColumn("part_key", F.xxhash64("words"))
 
-    return benchmark.select("item_id", "text").mapInArrow(
-        run, "key long, item_id long, part long, words string"
-    )
+
+def _part_keys(parts: DataFrame, count: int) -> DataFrame:
+    """``(key, part_key)`` for the walks from every word of the item parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part_key, words in zip(batch.column("part_key").to_pylist(), batch.column("words").to_pylist()):
+                words = short_keys(words.encode().split(b" "))
+                keys, telling = walk_keys(np.concatenate([words, _PAST_ITEM]), np.arange(len(words)), count)
+                keys = np.unique(keys[telling]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(np.full(len(keys), part_key, np.int64))], names=["key", "part_key"]
+                )
+
+    return parts.select("part_key", "words").distinct().mapInArrow(run, "key long, part_key long")
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, recall: float = RECALL) -> DataFrame:
@@ -160,28 +174,31 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, recall: float = RE
     """
     spark = documents.sparkSession
     count = repetitions(recall)
-    index = _benchmark_keys(benchmark, count).distinct().checkpoint()
-    longest = index.agg(F.max(F.size(F.split("words", " ")))).first()[0] or 0
-    slack = ceil(MAX_EDIT_SHARE * longest)
+    parts = _benchmark_parts(benchmark).checkpoint()
+    index = _part_keys(parts, count).checkpoint()
+    longest = parts.agg(F.max(F.size(F.split("words", " ")))).first()[0] or 0
+    # A passage reaches at most this far from any of its words.
+    reach = longest + ceil(MAX_EDIT_SHARE * longest)
     bits = spark.sparkContext.broadcast(keyfilter.build(index, "key"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def search(docs: list[tuple]) -> Iterator[tuple]:
-            gap = [np.zeros(WALK_STEPS, np.uint64)]
-            keys = np.concatenate([x for _, _, words in docs for x in (short_keys(words), *gap)])
+            keys = np.concatenate([x for _, _, words in docs for x in (short_keys(words), _PAST_TEXT)])
             first = np.cumsum([0] + [len(words) + WALK_STEPS for _, _, words in docs])
             starts = np.concatenate(
                 [np.arange(at, at + len(words), STRIDE) for at, (_, _, words) in zip(first, docs)]
             )
-            found = walk_keys(keys, starts, count)
-            hit = keyfilter.may_hold(bits.value, found)
+            found, telling = walk_keys(keys, starts, count)
+            hit = telling & keyfilter.may_hold(bits.value, found)
+            # Matches in one stretch of a text share a region, so that it is written once.
+            stretches: dict[tuple[int, int], list[np.ndarray]] = {}
             for i in np.flatnonzero(hit.any(axis=0)).tolist():
                 doc = int(np.searchsorted(first, starts[i], "right")) - 1
+                stretches.setdefault((doc, int(starts[i] - first[doc]) // reach), []).append(found[hit[:, i], i])
+            for (doc, at), own in stretches.items():
                 doc_id, text_key, words = docs[doc]
-                at = int(starts[i] - first[doc])
-                around = words[max(0, at - STRIDE - slack) : at + longest + slack]
-                region = b" ".join(around).decode("utf-8", "replace")
-                yield doc_id, text_key, at, found[hit[:, i], i].view(np.int64), region
+                region = b" ".join(words[max(0, at - 1) * reach : (at + 2) * reach]).decode("utf-8", "replace")
+                yield doc_id, text_key, at, np.unique(np.concatenate(own)).view(np.int64), region
 
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string()]
 
@@ -222,13 +239,21 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, recall: float = RE
                 names=[*names, "edits", "item_words", "passage"],
             )
 
-    found = (
+    regions = (
         documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
         .mapInArrow(candidates, "doc_id long, text_key long, at long, keys array<long>, region string")
-        .withColumn("key", F.explode("keys"))
-        .drop("keys")
+        .withColumn("place", F.xxhash64("doc_id", "text_key", "at"))
+        .checkpoint()
+    )
+    pairs = (
+        regions.select("place", F.explode("keys").alias("key"))
         .join(index, "key")
-        .dropDuplicates(["doc_id", "text_key", "at", "item_id", "part"])
+        .select("place", "part_key")
+        .distinct()
+    )
+    found = (
+        pairs.join(regions.drop("keys", "at").dropDuplicates(["place"]), "place")
+        .join(parts, "part_key")
         .select("doc_id", "text_key", "item_id", "words", "region")
         .mapInArrow(
             verify, "doc_id long, text_key long, item_id long, edits long, item_words long, passage string"

@@ -76,6 +76,26 @@ def test_passages_are_found_with_edits(spark):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_are_found_wherever_they_were_edited(spark):
+    rng = random.Random(7)
+    items = [(i, words(rng, size)) for i, size in enumerate([12, 15, 20, 38, 59, 200] * 10)]
+    rows, opening = [], set()
+    for item_id, item in items:
+        allowed = int(decontaminate.MAX_EDIT_SHARE * len(item))
+        scattered = list(item)
+        for at in rng.sample(range(len(item)), allowed):
+            scattered[at] = rng.choice(["", "edited", f"{item[at]} added"])
+        for passage in (item[allowed:], ["new"] * allowed + item[allowed:], scattered):
+            rows.append((len(rows), " ".join([*words(rng, rng.randrange(9)), *passage, *words(rng, 30)]), item_id))
+        opening |= {len(rows) - 3, len(rows) - 2}
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, benchmark).collect()}
+    assert found <= {(d, i) for d, _, i in rows}
+    assert opening <= {d for d, _ in found}
+    assert len(found) >= decontaminate.RECALL * len(rows)
+
+
 def test_automaton_accepts_exactly_the_substrings():
     rng = random.Random(3)
     known = ["".join(rng.choice("abc") for _ in range(rng.randrange(1, 9))) for _ in range(12)]
