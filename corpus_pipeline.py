@@ -17,7 +17,7 @@ from panelcast.llm import decontaminate, langid, linededup, packing, queries, se
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language; fill in missing languages."""
+    """Drop documents without letters; name the language of the others by their text."""
     return langid.keep_identified(docs, langid.train(docs))
 
 

@@ -182,20 +182,27 @@ def identify(documents: DataFrame, model: dict[str, list[dict[str, int]]]) -> Da
 
 
 def keep_identified(documents: DataFrame, model: dict[str, list[dict[str, int]]]) -> DataFrame:
-    """The documents whose text has a language, with all columns; a null ``lang`` is filled in."""
+    """The documents that have letters, with all columns and the predicted language in ``lang``.
+
+    Where several languages describe a text equally well, or none was learnt, a given
+    ``lang`` stays, and a null one becomes the first of them, or ``und``.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def language(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("lang string, score double, letters boolean")
+    def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         parser = Parser(shared.value)
         for texts in batches:
-            yield pd.Series([parser(text)[0] for text in texts], dtype=object)
+            found = pd.DataFrame([parser(text) for text in texts], columns=["lang", "score"])
+            found["letters"] = [lang != UNKNOWN or bool(words_of(text)) for lang, text in zip(found["lang"], texts)]
+            yield found
 
     whole = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"))
-    found = whole.withColumn("found", language("row.text")).where(F.col("found") != UNKNOWN)
+    found = whole.withColumn("found", language("row.text")).where("found.letters")
+    lang = F.when(F.col("found.score") > 0, F.col("found.lang")).otherwise(F.coalesce("row.lang", "found.lang"))
     return found.select(
         *(
-            F.coalesce("row.lang", "found").alias(c) if c == "lang" else F.col("row")[c].alias(c)
+            lang.alias(c) if c == "lang" else F.col("row")[c].alias(c)
             for c in documents.columns
         )
     )

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import (
     decontaminate,
@@ -136,6 +137,18 @@ def test_languages_of_odd_rows(spark):
     assert langid.identify(docs, langid.train(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_come_from_the_text(spark):
+    rows = [(i, "the cat sat on the mat with a friend", "en") for i in range(5)]
+    rows += [(i, "die Katze sitzt auf der Matte und schläft", "de") for i in range(5, 10)]
+    model = langid.train(spark.createDataFrame([(*r, "x", None) for r in rows], DOCS))
+    new = [(1, "die Katze schläft", "en"), (2, "qqq", "en"), (3, "the friend", None), (4, "12", "en"), (5, None, "en")]
+    docs = spark.createDataFrame([(*r, "x", None) for r in new], DOCS)
+    assert {r.doc_id: r.lang for r in langid.keep_identified(docs, model).collect()} == {1: "de", 2: "en", 3: "en"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = langid.keep_identified(unlabelled, langid.train(unlabelled)).collect()
+    assert {r.doc_id: r.lang for r in kept} == {1: "und", 2: "und", 3: "und"}
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
