@@ -9,10 +9,13 @@ their original, and repeating this with other coins and samples finds the rest.
 Walks start at every ``STRIDE``-th word of a document and at every word of a benchmark
 item, so that starts line up all along a passage, whichever of its words were edited.
 Every candidate is then checked by its exact edit distance over the whole item.
+Short items have to occur word for word, and are found by a hash of all their words.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from math import ceil, log
 from zlib import crc32
@@ -28,7 +31,7 @@ from panelcast.llm.hashing import mix64
 STRIDE = 3
 WALK_STEPS = 10
 SAMPLED_STEPS = 5
-# Shorter items say too little to tell a passage from ordinary prose.
+# With edits, shorter items could not be told from ordinary prose: they must match exactly.
 MIN_ITEM_WORDS = 12
 # Longer items are compared in parts of at most this many words.
 PART_WORDS = 256
@@ -43,6 +46,10 @@ _SPACES = bytes(
     c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
 )
 _CHUNK_WORDS = 30_000
+# Letters of scripts without spaces between words (Thai to Tibetan, Burmese, Khmer, kana,
+# Chinese characters), each of which counts as a word, and the punctuation used with them.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_WIDE_MARKS = re.compile("[\u3000-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def short_keys(words: list[bytes]) -> np.ndarray:
@@ -51,8 +58,11 @@ def short_keys(words: list[bytes]) -> np.ndarray:
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_SPACES).split()
+    """Lower-case words without ASCII punctuation; single letters in scripts without spaces."""
+    text = text or ""
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", _WIDE_MARKS.sub(" ", text))
+    return text.lower().encode("utf-8", "replace").translate(_SPACES).split()
 
 
 def repetitions(recall: float, edit_share: float = MAX_EDIT_SHARE) -> int:
@@ -89,10 +99,17 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, count: int) -> tuple[np.nda
     return keys, telling
 
 
+def run_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A key for each run of ``size`` words."""
+    count = max(0, len(words) - size + 1)
+    keys = np.full(count, size, np.uint64)
+    for i in range(size):
+        keys = mix64(keys + words[i : i + count])
+    return keys
+
+
 def item_parts(text: str | None) -> list[list[bytes]]:
     words = words_of(text)
-    if len(words) < MIN_ITEM_WORDS:
-        return []
     count = ceil(len(words) / PART_WORDS)
     return [words[len(words) * i // count : len(words) * (i + 1) // count] for i in range(count)]
 
@@ -146,14 +163,18 @@ def _benchmark_parts(benchmark: DataFrame) -> DataFrame:
 
 
 def _part_keys(parts: DataFrame, count: int) -> DataFrame:
-    """``(key, part_key)`` for the walks from every word of the item parts."""
+    """``(key, part_key)`` for the walks from every word of the item parts, or for all words of short ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part_key, words in zip(batch.column("part_key").to_pylist(), batch.column("words").to_pylist()):
                 words = short_keys(words.encode().split(b" "))
-                keys, telling = walk_keys(np.concatenate([words, _PAST_ITEM]), np.arange(len(words)), count)
-                keys = np.unique(keys[telling]).view(np.int64)
+                if len(words) < MIN_ITEM_WORDS:
+                    keys = run_keys(words, len(words))
+                else:
+                    keys, telling = walk_keys(np.concatenate([words, _PAST_ITEM]), np.arange(len(words)), count)
+                    keys = np.unique(keys[telling])
+                keys = keys.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys), pa.array(np.full(len(keys), part_key, np.int64))], names=["key", "part_key"]
                 )
@@ -169,14 +190,16 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, recall: float = RE
     the text, for rows that share an id), ``item_id``, ``edits``, ``item_words`` and
     the ``passage`` in lower-case words. Exact copies are always found; ``recall``
     sets how surely edited ones are. Null and empty texts hold nothing, and repeated
-    rows are reported once. Items of fewer than ``MIN_ITEM_WORDS`` words are never
-    reported. Of an item longer than ``PART_WORDS``, one part in a document is enough.
+    rows are reported once. Items of fewer than ``MIN_ITEM_WORDS`` words are reported
+    only where they occur without edits. Of an item longer than ``PART_WORDS``, one part in a document is enough.
     """
     spark = documents.sparkSession
     count = repetitions(recall)
     parts = _benchmark_parts(benchmark).checkpoint()
     index = _part_keys(parts, count).checkpoint()
-    longest = parts.agg(F.max(F.size(F.split("words", " ")))).first()[0] or 0
+    sizes = [r[0] for r in parts.select(F.size(F.split("words", " "))).distinct().collect()]
+    short_sizes = [size for size in sizes if size < MIN_ITEM_WORDS]
+    longest = max(sizes, default=0)
     # A passage reaches at most this far from any of its words.
     reach = longest + ceil(MAX_EDIT_SHARE * longest)
     bits = spark.sparkContext.broadcast(keyfilter.build(index, "key"))
@@ -184,21 +207,27 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, recall: float = RE
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def search(docs: list[tuple]) -> Iterator[tuple]:
             keys = np.concatenate([x for _, _, words in docs for x in (short_keys(words), _PAST_TEXT)])
-            first = np.cumsum([0] + [len(words) + WALK_STEPS for _, _, words in docs])
+            first = np.cumsum([0] + [len(words) + WALK_STEPS for _, _, words in docs]).tolist()
             starts = np.concatenate(
                 [np.arange(at, at + len(words), STRIDE) for at, (_, _, words) in zip(first, docs)]
             )
             found, telling = walk_keys(keys, starts, count)
             hit = telling & keyfilter.may_hold(bits.value, found)
             # Matches in one stretch of a text share a region, so that it is written once.
-            stretches: dict[tuple[int, int], list[np.ndarray]] = {}
-            for i in np.flatnonzero(hit.any(axis=0)).tolist():
-                doc = int(np.searchsorted(first, starts[i], "right")) - 1
-                stretches.setdefault((doc, int(starts[i] - first[doc]) // reach), []).append(found[hit[:, i], i])
+            stretches: dict[tuple[int, int], set[int]] = {}
+            matches = [(starts[hit.nonzero()[1]], found[hit])]
+            for size in short_sizes:
+                runs = run_keys(keys, size)
+                places = np.flatnonzero(keyfilter.may_hold(bits.value, runs))
+                matches.append((places, runs[places]))
+            for places, matched in matches:
+                for place, key in zip(places.tolist(), matched.view(np.int64).tolist()):
+                    doc = bisect_right(first, place) - 1
+                    stretches.setdefault((doc, (place - first[doc]) // reach), set()).add(key)
             for (doc, at), own in stretches.items():
                 doc_id, text_key, words = docs[doc]
                 region = b" ".join(words[max(0, at - 1) * reach : (at + 2) * reach]).decode("utf-8", "replace")
-                yield doc_id, text_key, at, np.unique(np.concatenate(own)).view(np.int64), region
+                yield doc_id, text_key, at, list(own), region
 
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string()]
 
@@ -258,7 +287,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, recall: float = RE
         .mapInArrow(
             verify, "doc_id long, text_key long, item_id long, edits long, item_words long, passage string"
         )
-        .where(F.col("edits") <= MAX_EDIT_SHARE * F.col("item_words"))
+        .where(
+            (F.col("edits") == 0)
+            | (F.col("item_words") >= MIN_ITEM_WORDS) & (F.col("edits") <= MAX_EDIT_SHARE * F.col("item_words"))
+        )
     )
     best = F.min(F.struct("edits", "item_words", "passage")).alias("best")
     return found.groupBy("doc_id", "text_key", "item_id").agg(best).select(

@@ -97,6 +97,21 @@ def test_passages_are_found_wherever_they_were_edited(spark):
     assert len(found) >= decontaminate.RECALL * len(rows)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "Who wrote Middlemarch?"), (2, "日本の首都はどこですか。"), (3, "中国最长的河流是哪一条河，它流经多少个省份？")]
+    rows = [
+        (1, "Quiz: who wrote  Middlemarch? An easy one."),
+        (2, "Who really wrote Middlemarch?"),
+        (3, "問題です。日本の首都はどこですか？東京です。"),
+        (4, "日本の都はどこですか"),
+        (5, "请问中国最长的河是哪一条河，它流经多少个省份？谢谢"),
+        (6, "wrote Middlemarch"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 0), (3, 2, 0), (5, 3, 1)]
+
+
 def test_automaton_accepts_exactly_the_substrings():
     rng = random.Random(3)
     known = ["".join(rng.choice("abc") for _ in range(rng.randrange(1, 9))) for _ in range(12)]
