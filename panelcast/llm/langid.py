@@ -10,6 +10,7 @@ same wherever it stands and is computed once per task.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,13 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 60
 SAMPLE_LETTERS = 120_000
 
-_WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 400_000
+# Characters such as fractions, superscripts and Roman numerals are numbers, not letters.
+_NUMBERS = "".join(
+    c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()
+)
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+# Words whose counts a task keeps, some 40 MB.
+_CACHED_WORDS = 200_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -197,6 +203,8 @@ def keep_identified(documents: DataFrame, model: dict[str, list[dict[str, int]]]
             found["letters"] = [lang != UNKNOWN or bool(words_of(text)) for lang, text in zip(found["lang"], texts)]
             yield found
 
+    # Declared so that Spark does not compute it once for the filter and once for the result.
+    language = language.asNondeterministic()
     whole = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"))
     found = whole.withColumn("found", language("row.text")).where("found.letters")
     lang = F.when(F.col("found.score") > 0, F.col("found.lang")).otherwise(F.coalesce("row.lang", "found.lang"))

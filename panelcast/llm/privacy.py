@@ -203,8 +203,16 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         )
     )
     same = scanned["doc_id"].eqNullSafe(terms["term_id"]) & (scanned["text_key"] == terms["term_key"])
+    listed = F.array(*map(F.lit, KINDS))
+    by_place = F.transform(
+        F.concat("spans", "terms"),
+        lambda s: F.struct(s["start"], F.array_position(listed, s["kind"]), s["end"], s["kind"]),
+    )
     both = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
-        F.array_sort(F.concat("spans", "terms"))
+        F.transform(
+            F.array_sort(by_place),
+            lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")),
+        )
     )
     return scanned.join(terms, same, "left").select("doc_id", "text_key", both.alias("spans"))
 

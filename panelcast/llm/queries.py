@@ -16,6 +16,7 @@ from panelcast.llm import (
     licenses,
     linededup,
     packing,
+    phrases,
     privacy,
     setjoin,
     sharding,
@@ -123,3 +124,8 @@ def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return vectordedup.link_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def find_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, source_dir, "documents"), top=2000)

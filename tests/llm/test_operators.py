@@ -141,7 +141,7 @@ def test_languages_on_held_out_documents(spark):
 
 
 def test_languages_of_odd_rows(spark):
-    rows = [(1, "the cat sat", "en"), (2, "die Katze sitzt", "de"), (3, None, "en"), (4, "12 + 3", None), (None, "the", None)]
+    rows = [(1, "the cat sat", "en"), (2, "die Katze sitzt", "de"), (3, None, "en"), (4, "12 + ½ ² Ⅷ", None), (None, "the", None)]
     docs = spark.createDataFrame([(*r, "x", None) for r in rows], DOCS)
     model = langid.train(docs)
     found = {r.doc_id: r.lang_pred for r in langid.identify(docs, model).collect()}
@@ -315,11 +315,13 @@ def test_personal_data(spark):
     rows = [(i, " ".join([*prose(9), "zorblatt", *prose(3), "q.z@mail.example", *prose(9)])) for i in range(12)]
     rows += [(i, " ".join(prose(40))) for i in range(20, 60)]
     rows += [(70, "call zorblatt or +1 (555) 010-9999 at 10.0.0.256, card 4111 1111 1111 1111"), (71, None)]
+    rows += [(72, "zorblatt 10.0.0.1@x.example"), (73, "10.0.0.1@x.example")]
     docs = spark.createDataFrame([(*r, None, "x", None) for r in rows], DOCS)
     findings = privacy.find_personal_data(docs)
     found = {r.doc_id: [s.kind for s in r.spans] for r in findings.collect()}
     assert found[0] == ["term", "email"] and found[71] == [] and found[20] == []
     assert found[70] == ["term", "phone", "card"]
+    assert found[72] == ["term", "email", "ip"] and found[73] == ["email", "ip"]
     clean = {r.doc_id: r.text for r in privacy.redact(docs, findings).collect()}
     assert clean[70] == "call [term] or [phone] at 10.0.0.256, card [card]"
     assert clean[20] == dict(rows)[20] and clean[71] is None
