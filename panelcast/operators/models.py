@@ -1,10 +1,9 @@
-"""MLlib regressors of the next-month log return, fitted on rows pooled over instruments.
+"""Regressors of the next-month log return, fitted on rows pooled over instruments.
 
-Each fitted model is a :class:`~pyspark.ml.PipelineModel` that carries its own
-predictor order (a ``VectorAssembler`` over named columns) and writes its prediction
-to a column named after the model, so several models score one DataFrame in a
-single pass. Ridge standardizes with train-only statistics inside its pipeline
-(a ``SQLTransformer``), so a saved ridge model needs nothing else to predict.
+A fitted model is a small set of arrays with its own predictor order. It predicts whole
+batches of rows inside tasks, so all models score a table in one pass, and a forecast
+runs through all its months without a Spark step per month. Models are stored as one
+row of a table each.
 """
 
 from __future__ import annotations
@@ -12,13 +11,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import constants as K
+from panelcast.operators import trees as tr
 
 # Prediction column per model name; the tree models and ridge are fitted, the other two derived.
 PREDICTION_COLUMNS = {
@@ -56,6 +58,7 @@ class ForestSettings:
     trees: int = 200
     max_depth: int = 3
     min_rows_per_leaf: int = 50
+    min_rows_per_split: int = 100
     seed: int = K.SEED
 
 
@@ -68,24 +71,61 @@ class EarlyStop:
     best_round: int = 0
 
 
-def _assembler(predictors, tag: str) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(predictors), outputCol=f"__x_{tag}", handleInvalid="keep")
+@dataclass
+class TreeModel:
+    """A starting value plus the sum of all trees' values."""
 
+    predictors: list[str]
+    start: float
+    trees: tr.Trees
 
-def _gbt(s: BoostingSettings, rounds: int, tag: str) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol=f"__x_{tag}",
-        labelCol=K.LABEL,
-        predictionCol=tag,
-        lossType="squared",
-        maxIter=rounds,
-        maxDepth=s.max_depth,
-        stepSize=s.step_size,
-        subsamplingRate=s.row_fraction,
-        featureSubsetStrategy=str(s.feature_fraction),
-        minInstancesPerNode=s.min_rows_per_leaf,
-        seed=s.seed,
-    )
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Predicted returns of rows whose columns are the predictors in order."""
+        return self.start + self.trees.predict(x)
+
+
+@dataclass
+class LinearModel:
+    """Slopes on standardized predictors; one without deviation counts as 0."""
+
+    predictors: list[str]
+    start: float
+    mean: np.ndarray
+    deviation: np.ndarray
+    slope: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Predicted returns of rows whose columns are the predictors in order."""
+        flat = self.deviation == 0
+        standard = np.where(flat, 0.0, (x - self.mean) / np.where(flat, 1.0, self.deviation))
+        return self.start + standard @ self.slope
+
+
+MODEL_SCHEMA = (
+    "model string, kind string, predictors array<string>, start double, "
+    "parts map<string, array<array<double>>>"
+)
+
+
+def to_table(spark: SparkSession, name: str, model: TreeModel | LinearModel) -> DataFrame:
+    """The model as a table of one row, which :func:`from_table` reads."""
+    if isinstance(model, TreeModel):
+        parts = {k: getattr(model.trees, k).astype(float).tolist() for k in ("feature", "threshold", "gain", "value")}
+        row = (name, "trees", model.predictors, model.start, parts)
+    else:
+        parts = {k: [getattr(model, k).tolist()] for k in ("mean", "deviation", "slope")}
+        row = (name, "linear", model.predictors, model.start, parts)
+    return spark.createDataFrame([row], MODEL_SCHEMA).coalesce(1)
+
+
+def from_table(table: DataFrame) -> TreeModel | LinearModel:
+    """The model of a table written by :func:`to_table`."""
+    row = table.first()
+    parts = {k: np.array(v, float) for k, v in row["parts"].items()}
+    if row["kind"] == "linear":
+        return LinearModel(row["predictors"], row["start"], *(parts[k][0] for k in ("mean", "deviation", "slope")))
+    trees = tr.Trees(parts["feature"].astype(int), parts["threshold"], parts["gain"], parts["value"])
+    return TreeModel(row["predictors"], row["start"], trees)
 
 
 def early_stop_round(losses: list[float], patience: int) -> EarlyStop:
@@ -104,46 +144,34 @@ def early_stop_round(losses: list[float], patience: int) -> EarlyStop:
 
 
 def fit_boosted(
-    train: DataFrame,
-    validation: DataFrame,
-    settings: BoostingSettings,
-    tag: str,
-    predictors=K.PREDICTORS,
-) -> tuple[PipelineModel, EarlyStop]:
-    """Fit boosting with early stopping and return the model of the kept round.
-
-    One fit of ``max_rounds`` trees gives every round's validation loss in one pass
-    (``evaluateEachIteration``). Tree ``m`` is seeded with ``seed + m`` and fitted on the
-    residuals of the trees before it, so a refit with the kept round count reproduces
-    that prefix exactly.
-    """
-    assembler = _assembler(predictors, tag)
-    full = Pipeline(stages=[assembler, _gbt(settings, settings.max_rounds, tag)]).fit(train)
-    gbt_model = full.stages[-1]
-    losses = gbt_model.evaluateEachIteration(assembler.transform(validation), "squared")
+    train: DataFrame, validation: DataFrame, settings: BoostingSettings, predictors=K.PREDICTORS
+) -> tuple[TreeModel, EarlyStop]:
+    """Boost trees on the train rows until the validation rows stop gaining; keep the best round."""
+    both = train.select(*predictors, K.LABEL, F.lit(False).alias("held_out")).unionByName(
+        validation.select(*predictors, K.LABEL, F.lit(True).alias("held_out"))
+    )
+    start, trees, losses = tr.fit_boosting(
+        both,
+        list(predictors),
+        K.LABEL,
+        "held_out",
+        tr.Growth(settings.max_depth, settings.min_rows_per_leaf),
+        settings.max_rounds,
+        settings.patience,
+        settings.step_size,
+        settings.row_fraction,
+        settings.feature_fraction,
+        settings.seed,
+    )
     stop = early_stop_round(losses, settings.patience)
-    if stop.best_round == settings.max_rounds:
-        return full, stop
-    kept = Pipeline(stages=[assembler, _gbt(settings, stop.best_round, tag)]).fit(train)
-    return kept, stop
+    return TreeModel(list(predictors), start, trees.first(stop.best_round)), stop
 
 
-def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings(), tag: str = "random_forest",
-               predictors=K.PREDICTORS) -> PipelineModel:
+def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings(), predictors=K.PREDICTORS) -> TreeModel:
     """Random forest: bootstrap rows, every predictor at each split, mean of the trees."""
-    rf = RandomForestRegressor(
-        featuresCol=f"__x_{tag}",
-        labelCol=K.LABEL,
-        predictionCol=tag,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        featureSubsetStrategy="all",
-        bootstrap=True,
-        subsamplingRate=1.0,
-        seed=settings.seed,
-    )
-    return Pipeline(stages=[_assembler(predictors, tag), rf]).fit(train)
+    growth = tr.Growth(settings.max_depth, settings.min_rows_per_leaf, settings.min_rows_per_split)
+    trees = tr.fit_forest(train, list(predictors), K.LABEL, growth, settings.trees, settings.seed)
+    return TreeModel(list(predictors), 0.0, trees)
 
 
 def standardize_statement(stats: list[tuple[str, float | None, float | None]]) -> str:
@@ -161,9 +189,8 @@ def fit_ridge(
     train: DataFrame,
     stats: list[tuple[str, float | None, float | None]],
     alpha: float = 10.0,
-    tag: str = "ridge",
     predictors=K.PREDICTORS,
-) -> PipelineModel:
+) -> LinearModel:
     """Ridge regression with intercept on train-standardized predictors.
 
     Minimizes ``sum of squared errors + alpha * sum of squared slopes``. MLlib's normal
@@ -177,11 +204,10 @@ def fit_ridge(
     z_cols = [f"__z_{p}" for p in predictors]
     stages = [
         SQLTransformer(statement=standardize_statement(stats)),
-        VectorAssembler(inputCols=z_cols, outputCol=f"__x_{tag}", handleInvalid="keep"),
+        VectorAssembler(inputCols=z_cols, outputCol="__x", handleInvalid="keep"),
         LinearRegression(
-            featuresCol=f"__x_{tag}",
+            featuresCol="__x",
             labelCol=K.LABEL,
-            predictionCol=tag,
             regParam=reg,
             elasticNetParam=0.0,
             solver="normal",
@@ -189,36 +215,33 @@ def fit_ridge(
             fitIntercept=True,
         ),
     ]
-    return Pipeline(stages=stages).fit(train)
-
-
-def predictor_order(model: PipelineModel) -> list[str]:
-    """The predictor columns a fitted pipeline reads, in order."""
-    for stage in model.stages:
-        if isinstance(stage, SQLTransformer):
-            continue
-        if isinstance(stage, VectorAssembler) or hasattr(stage, "getInputCols"):
-            cols = stage.getInputCols()
-            return [c[len("__z_"):] if c.startswith("__z_") else c for c in cols]
-    return []
+    fitted = Pipeline(stages=stages).fit(train).stages[-1]
+    known = {name: (mean or 0.0, std or 0.0) for name, mean, std in stats}
+    mean, deviation = (np.array([known[p][i] for p in predictors]) for i in (0, 1))
+    return LinearModel(list(predictors), fitted.intercept, mean, deviation, fitted.coefficients.toArray())
 
 
-def score(df: DataFrame, models: dict[str, PipelineModel | None]) -> DataFrame:
+def score(df: DataFrame, models: dict[str, TreeModel | LinearModel | None]) -> DataFrame:
     """Add one prediction column per model (named by :data:`PREDICTION_COLUMNS`).
 
-    A model that is ``None`` (absent or failed to load) gives a null column. Helper
-    columns of the pipelines are dropped. The ensemble is the equal mean of the three
-    tree models' returns, null if any is missing; the naive baseline predicts 0.
+    A model that is ``None`` (absent or failed to load) gives a null column. The ensemble
+    is the equal mean of the three tree models' returns, null if any is missing; the
+    naive baseline predicts 0.
     """
+    fitted = {PREDICTION_COLUMNS[name]: model for name, model in models.items() if model is not None}
     out = df
-    for name, model in models.items():
-        tag = PREDICTION_COLUMNS[name]
-        if model is None:
-            out = out.withColumn(tag, F.lit(None).cast("double"))
-            continue
-        out = model.transform(out)
-        helpers = [c for c in out.columns if c.startswith("__")]
-        out = out.drop(*helpers)
+    if fitted:
+        predictors = list(dict.fromkeys(p for model in fitted.values() for p in model.predictors))
+        shared = df.sparkSession.sparkContext.broadcast(fitted)
+
+        @F.pandas_udf(", ".join(f"{tag} double" for tag in fitted))
+        def predict(rows: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({tag: m.predict(rows[m.predictors].to_numpy(float)) for tag, m in shared.value.items()})
+
+        out = df.withColumn("__found", predict(F.struct(*predictors))).select(*df.columns, "__found.*")
+    out = out.withColumns(
+        {PREDICTION_COLUMNS[name]: F.lit(None).cast("double") for name, model in models.items() if model is None}
+    )
     trees = [PREDICTION_COLUMNS[n] for n in K.TREE_MODELS]
     if all(t in out.columns for t in trees):
         out = out.withColumn("ensemble", sum(F.col(t) for t in trees) / F.lit(3.0))
@@ -234,13 +257,12 @@ def to_long(scored: DataFrame, keys=("instrument_id", "year_month", "split"), na
     return scored.select(*rest, F.inline(pairs))
 
 
-def feature_importances(models: dict[str, PipelineModel], predictors=K.PREDICTORS) -> list[tuple[str, str, float]]:
-    """``(model, predictor, importance)`` of each tree model, by its own measure."""
+def feature_importances(models: dict[str, TreeModel | LinearModel | None]) -> list[tuple[str, str, float]]:
+    """``(model, predictor, importance)`` of each tree model: its share of the error that splits removed."""
     rows = []
-    for name, model in models.items():
-        if model is None or name not in K.TREE_MODELS:
-            continue
-        imp = model.stages[-1].featureImportances
-        order = predictor_order(model) or list(predictors)
-        rows += [(name, p, float(imp[i])) for i, p in enumerate(order)]
+    for name in K.TREE_MODELS:
+        model = models.get(name)
+        if model is not None:
+            gains = np.bincount(model.trees.feature.ravel(), model.trees.gain.ravel(), len(model.predictors))
+            rows += [(name, p, float(g)) for p, g in zip(model.predictors, gains / (gains.sum() or 1.0))]
     return rows

@@ -1,9 +1,9 @@
 """Model-stage jobs: fit, save, reload, score, evaluate and compare the regressors.
 
-Training is the expensive step (hundreds of boosting rounds are sequential Spark
-jobs), so :func:`ensure_models` fits once per store and saves every model with its
-predictor order; later jobs in the same store load the saved models, as a staged
-pipeline reads the outputs of earlier stages.
+:func:`ensure_models` fits once per store and saves every model with its predictor
+order; later jobs in the same store load the saved models, as a staged pipeline reads
+the outputs of earlier stages. Saving a model again adds a version, which counts once
+it is complete, so readers never meet a half-written model.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +25,8 @@ from panelcast.plans.workload import Workload
 
 log = logging.getLogger(__name__)
 
+Model = mdl.TreeModel | mdl.LinearModel
+
 MODEL_TABLE = "model_index"
 ROUNDS_TABLE = "boosting_rounds"
 
@@ -56,74 +57,76 @@ def stored_splits(wl: Workload) -> DataFrame:
     return wl.get("splits_table")
 
 
-def _model_path(wl: Workload, name: str) -> str:
-    return wl.store.path("models/" + mdl.PREDICTION_COLUMNS[name])
+def save_model(wl: Workload, name: str, model: Model) -> None:
+    """Store a model as the current one of its name."""
+    wl.store.write_version(mdl.to_table(wl.spark, name, model), f"models/{mdl.PREDICTION_COLUMNS[name]}")
 
 
-def train_models(wl: Workload, parallelism: int = 4) -> dict[str, PipelineModel]:
-    """Fit the four models on the pooled train rows and save them with their predictor order."""
-    splits = stored_splits(wl)
-    train = splits.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    validation = splits.where(F.col("split") == "validation").persist(StorageLevel.MEMORY_AND_DISK)
+def fit_all(splits: DataFrame, parallelism: int = 4) -> tuple[dict[str, Model], dict[str, mdl.EarlyStop]]:
+    """Fit the four models on the pooled train rows of a split table.
+
+    Returns the models, and how boosting went for the two boosted ones.
+    """
+    train, validation = (splits.where(F.col("split") == name) for name in ("train", "validation"))
     stats = [(r.feature, r.mean, r.std) for r in sp.standardize_train_stats(splits).orderBy("feature_order").collect()]
     # The four fits are independent: submit them together, as MLlib's tuning does with
-    # its ``parallelism`` setting. Each boosting round is a few small sequential jobs,
+    # its ``parallelism`` setting. Each boosting round is two small jobs after another,
     # so concurrent fits keep the cluster busy.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        depth_job = pool.submit(mdl.fit_boosted, train, validation, mdl.DEPTHWISE)
+        leaf_job = pool.submit(mdl.fit_boosted, train, validation, mdl.LEAFWISE)
+        forest_job = pool.submit(mdl.fit_forest, train)
+        ridge_job = pool.submit(mdl.fit_ridge, train, stats)
+        depth, depth_stop = depth_job.result()
+        leaf, leaf_stop = leaf_job.result()
+        models = {
+            "Boosted Depthwise": depth,
+            "Boosted Leafwise": leaf,
+            "Random Forest": forest_job.result(),
+            "Ridge": ridge_job.result(),
+        }
+    return models, {"Boosted Depthwise": depth_stop, "Boosted Leafwise": leaf_stop}
+
+
+def train_models(wl: Workload) -> dict[str, Model]:
+    """Fit the four models on this store's splits and save them with their predictor order."""
+    splits = stored_splits(wl).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            depth_job = pool.submit(mdl.fit_boosted, train, validation, mdl.DEPTHWISE, "boosted_depthwise")
-            leaf_job = pool.submit(mdl.fit_boosted, train, validation, mdl.LEAFWISE, "boosted_leafwise")
-            forest_job = pool.submit(mdl.fit_forest, train)
-            ridge_job = pool.submit(mdl.fit_ridge, train, stats)
-            depth, depth_stop = depth_job.result()
-            leaf, leaf_stop = leaf_job.result()
-            forest, ridge = forest_job.result(), ridge_job.result()
+        models, stops = fit_all(splits)
     finally:
-        train.unpersist()
-        validation.unpersist()
-    models = {
-        "Boosted Depthwise": depth,
-        "Boosted Leafwise": leaf,
-        "Random Forest": forest,
-        "Ridge": ridge,
-    }
+        splits.unpersist()
     for name, model in models.items():
-        model.write().overwrite().save(_model_path(wl, name))
+        save_model(wl, name, model)
     rounds = [
-        (name, i + 1, float(loss) ** 0.5)
-        for name, stop in (("Boosted Depthwise", depth_stop), ("Boosted Leafwise", leaf_stop))
-        for i, loss in enumerate(stop.losses)
+        (name, i + 1, float(loss) ** 0.5) for name, stop in stops.items() for i, loss in enumerate(stop.losses)
     ]
     spark = wl.spark
     wl.store.write(
         spark.createDataFrame(rounds, "model string, round int, validation_rmse double").coalesce(1),
         ROUNDS_TABLE,
     )
-    index = [
-        (name, _model_path(wl, name), i + 1, ",".join(mdl.predictor_order(m)))
-        for i, (name, m) in enumerate(models.items())
-    ]
+    index = [(name, i + 1, model.predictors) for i, (name, model) in enumerate(models.items())]
     wl.store.write(
-        spark.createDataFrame(index, "model string, path string, model_order int, predictors string").coalesce(1),
+        spark.createDataFrame(index, "model string, model_order int, predictors array<string>").coalesce(1),
         MODEL_TABLE,
     )
     wl.put("models", models)
     return models
 
 
-def load_models(wl: Workload) -> dict[str, PipelineModel | None]:
-    """Load every saved model; one that fails to load is ``None``."""
-    out: dict[str, PipelineModel | None] = {}
+def load_models(wl: Workload) -> dict[str, Model | None]:
+    """Load the current version of every saved model; one that fails to load is ``None``."""
+    out: dict[str, Model | None] = {}
     for name in K.FITTED_MODELS:
         try:
-            out[name] = PipelineModel.load(_model_path(wl, name))
+            out[name] = mdl.from_table(wl.store.read_version(wl.spark, f"models/{mdl.PREDICTION_COLUMNS[name]}"))
         except Exception as exc:
             log.warning("model %s failed to load: %s", name, exc)
             out[name] = None
     return out
 
 
-def ensure_models(wl: Workload) -> dict[str, PipelineModel | None]:
+def ensure_models(wl: Workload) -> dict[str, Model | None]:
     """Saved models of this store, trained and saved first if the store has none."""
     if not wl.has("models"):
         if wl.store.exists(wl.spark, MODEL_TABLE):
@@ -262,7 +265,7 @@ def score_feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _same_predictions(splits: DataFrame, name: str, a: PipelineModel, b: PipelineModel) -> bool:
+def _same_predictions(splits: DataFrame, name: str, a: Model, b: Model) -> bool:
     """True when two models give exactly equal predictions on every split row."""
     col = mdl.PREDICTION_COLUMNS[name]
     left = mdl.score(splits, {name: a}).select("instrument_id", "year_month", F.col(col).alias("__a"))
@@ -274,19 +277,16 @@ def _same_predictions(splits: DataFrame, name: str, a: PipelineModel, b: Pipelin
 
 
 def save_and_reload_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Save each model over its earlier copy, reload it, and check predictor order and predictions."""
+    """Fit and save each model, reload it, and check predictor order and predictions."""
     wl = Workload(spark, source_dir)
-    original = ensure_models(wl)
-    for name, model in original.items():
-        if model is not None:
-            model.write().overwrite().save(_model_path(wl, name))
+    original = train_models(wl)
     reloaded = load_models(wl)
     splits = stored_splits(wl)
     rows = []
     for name in K.FITTED_MODELS:
-        a, b = original.get(name), reloaded.get(name)
-        order = mdl.predictor_order(b) if b is not None else []
-        same = a is not None and b is not None and _same_predictions(splits, name, a, b)
+        a, b = original[name], reloaded[name]
+        order = b.predictors if b is not None else []
+        same = b is not None and _same_predictions(splits, name, a, b)
         rows.append((name, len(order), order == list(K.PREDICTORS), same))
     return spark.createDataFrame(
         rows, "model string, n_features int, features_match boolean, same_predictions boolean"

@@ -70,7 +70,7 @@ def read_quotes_csv(spark: SparkSession, path: str, instrument_id: int | None =
 STORE_SETTING = "spark.panelcast.store.dir"
 
 # Part of every store's name: raise it when stages compute something else than before.
-STAGES_VERSION = 2
+STAGES_VERSION = 3
 
 
 def _store_root(spark: SparkSession) -> str | None:
@@ -127,6 +127,21 @@ class TableStore:
     def read(self, spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame:
         return spark.read.format(fmt).load(self.path(name))
 
+    def _version(self, spark: SparkSession, name: str) -> int:
+        """Number of the latest complete version of ``name``; 0 if there is none."""
+        number = 0
+        while self.exists(spark, f"{name}/v{number + 1}"):
+            number += 1
+        return number
+
+    def write_version(self, df: DataFrame, name: str) -> str:
+        """Write the next version of ``name``. It counts once it is complete; older ones stay."""
+        return self.write(df, f"{name}/v{self._version(df.sparkSession, name) + 1}")
+
+    def read_version(self, spark: SparkSession, name: str) -> DataFrame:
+        """The latest complete version of ``name``."""
+        return self.read(spark, f"{name}/v{self._version(spark, name)}")
+
     def exists(self, spark: SparkSession, name: str) -> bool:
         """True when a completed write of ``name`` exists (its ``_SUCCESS`` marker)."""
         jvm = spark.sparkContext._jvm
