@@ -1,10 +1,10 @@
-"""Readers and writers: raw delivered tables, single-series and quote CSV files, stage tables, JSON records."""
+"""Readers and writers: raw delivered tables, CSV files and folders of them, stage tables, JSON records."""
 
+from panelcast.sources.files import import_indicator_files, import_quote_files, read_quotes_csv
 from panelcast.sources.tables import (
     RAW_TABLES,
     TableStore,
     default_store,
-    read_quotes_csv,
     read_raw,
     read_series_csv,
 )
@@ -13,6 +13,8 @@ __all__ = [
     "RAW_TABLES",
     "TableStore",
     "default_store",
+    "import_indicator_files",
+    "import_quote_files",
     "read_quotes_csv",
     "read_raw",
     "read_series_csv",

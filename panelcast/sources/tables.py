@@ -51,22 +51,6 @@ def read_series_csv(
     return out.withColumn("series", F.lit(key)) if key is not None else out
 
 
-def read_quotes_csv(spark: SparkSession, path: str, instrument_id: int | None = None) -> DataFrame:
-    """Read a quote history CSV (``Date, Price, Open, High, Low, Vol., Change %``) as text.
-
-    Every column stays a string, as delivered; a leading byte-order mark is dropped by
-    the CSV reader. Columns are renamed to the raw ``quote_rows`` names.
-    """
-    from pyspark.sql import functions as F
-
-    names = ["quote_date", "price", "open", "high", "low", "vol", "change_pct"]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    df = spark.read.schema(schema).csv(path, header=True, enforceSchema=True)
-    if instrument_id is not None:
-        df = df.withColumn("instrument_id", F.lit(instrument_id).cast("bigint"))
-    return df
-
-
 STORE_SETTING = "spark.panelcast.store.dir"
 
 # Part of every store's name: raise it when stages compute something else than before.

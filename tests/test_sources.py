@@ -34,11 +34,12 @@ def test_quote_csv_with_bom_and_quoted_numbers(spark):
 def test_series_csv(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "cpi.csv")
+    # made-up observations
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write("observation_date,CPIAUCSL\n01-01-1947,21.48\n01-02-1947,\n")
+        fh.write("observation_date,CPIAUCSL\n01-05-1951,7.25\n01-06-1951,\n")
     df = read_series_csv(spark, path, "observation_date", "CPIAUCSL", key="cpi")
     rows = df.select(parse_observation_time("observation_date").alias("t"), "value", "series").collect()
-    assert str(rows[0].t) == "1947-01-01 00:00:00" and rows[0].value == 21.48 and rows[1].value is None
+    assert str(rows[0].t) == "1951-05-01 00:00:00" and rows[0].value == 7.25 and rows[1].value is None
     assert rows[0].series == "cpi"
 
 
