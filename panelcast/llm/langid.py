@@ -10,7 +10,6 @@ same wherever it stands and is computed once per task.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,18 +24,17 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 60
 SAMPLE_LETTERS = 120_000
 
-# Characters such as fractions, superscripts and Roman numerals are numbers, not letters.
-_NUMBERS = "".join(
-    c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()
-)
-_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
-# Words whose counts a task keeps, some 40 MB.
-_CACHED_WORDS = 200_000
+_WORD = re.compile(r"[^\W\d_]+")
+# Words whose counts a task keeps, some 60 MB.
+_CACHED_WORDS = 300_000
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case runs of letters."""
-    return _WORD.findall((text or "").lower())
+    """Lower-case runs of letters. Fractions, superscripts and Roman numerals are no letters."""
+    words = _WORD.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def suffix_automaton(words: list[str]) -> list[dict[str, int]]:

@@ -38,10 +38,12 @@ from panelcast.llm.hashing import mix64, shingle_set
 
 # Shingles that one block of a candidate group may hold in a task (8 bytes each).
 BLOCK_SHINGLES = 1_000_000
-# Places in the bitmap that stands for a large set, and in that of a set of over WIDE elements.
+# Places in the bitmap that stands for a large set, by the size of the set's class. From
+# SAMPLED elements on, a bitmap holds only every second, fourth, ... element.
 SKETCH_BITS = 512
 WIDE_SKETCH_BITS = 2048
 WIDE = 1000
+SAMPLED = 2000
 
 
 class SizeRules:
@@ -72,6 +74,14 @@ class SizeRules:
         union = 200 * size // (100 + self.percent)
         return (100 - self.percent) * union // 100
 
+    def class_of(self, size: int) -> int:
+        return bisect_right(self.classes, size) - 1
+
+    def sketching(self, at: int) -> tuple[int, int]:
+        """Places of the bitmaps in a size class, and which share of elements they hold (1 in n)."""
+        largest = self.classes[at + 1] - 1
+        return (SKETCH_BITS if largest <= WIDE else WIDE_SKETCH_BITS), 1 << max(0, (largest - 1) // SAMPLED).bit_length()
+
     def _subsets(self, size: int) -> int:
         return sum(comb(size, c) for c in range(self.least(size), size + 1))
 
@@ -93,30 +103,28 @@ def subset_keys(items: np.ndarray, rules: SizeRules) -> tuple[np.ndarray, np.nda
     return np.concatenate(keys), np.concatenate(sizes)
 
 
-def sketch(items: np.ndarray) -> bytes:
+def sketch(items: np.ndarray, places: int, every: int) -> bytes:
     """A bitmap in which each element flips the bit that its key selects.
 
     The bitmaps of two sets differ in no more places than the sets have elements apart.
+    Only the elements whose keys are drawn, one in ``every``, take part.
     """
-    places = WIDE_SKETCH_BITS if len(items) > WIDE else SKETCH_BITS
-    odd = np.bincount((items % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    drawn = items[mix64(items) % np.uint64(every) == 0] if every > 1 else items
+    odd = np.bincount((drawn % np.uint64(places)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def part_keys(items: np.ndarray, rules: SizeRules) -> np.ndarray:
+def part_keys(items: np.ndarray, rules: SizeRules) -> list[np.ndarray]:
     """Keys of a large set's parts, cut for its own size class and for the next one.
 
-    The next class counts only if the set can link with sets of that size.
-
-    A part holds the elements in one range of key values. There are half as many parts
+    The next class counts only if the set can link with sets of that size. A part holds the elements in one range of key values. There are half as many parts
     again as needed, and only the fullest count, as many as linked sets need to agree on
     one, with ties. Of two linked sets, the one with the higher bar agrees with the other
     on a part above it. So parts with next to no elements, which many sets share by
     chance, drop out.
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(items), dtype=np.uint64)])
-    own = bisect_right(rules.classes, len(items)) - 1
-    last = bisect_right(rules.classes, rules.most(len(items))) - 1
+    own, last = rules.class_of(len(items)), rules.class_of(rules.most(len(items)))
     keys = []
     for at in range(own, last + 1):
         needed = rules.differing(rules.classes[at + 1] - 1) + 1
@@ -127,7 +135,7 @@ def part_keys(items: np.ndarray, rules: SizeRules) -> np.ndarray:
         full = held >= np.partition(held, parts - needed)[parts - needed]
         place = np.arange(parts, dtype=np.uint64) + np.uint64(at << 40)
         keys.append(mix64(mix64(sums[ends[1:]] - sums[ends[:-1]]) + mix64(place))[full])
-    return np.concatenate(keys)
+    return keys
 
 
 def set_key(items: np.ndarray) -> int | None:
@@ -142,7 +150,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -
     rules = SizeRules(percent)
     none = np.empty(0, np.int64)
     for batch in batches:
-        sizes, keys, subsets, subset_sizes, parts, sketches = [], [], [], [], [], []
+        sizes, keys, subsets, subset_sizes, parts, own, sketches, every = ([] for _ in range(8))
         for text in batch.column("text").to_pylist():
             items = shingle_set(text, shingle)
             size = len(items)
@@ -151,8 +159,12 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -
             keys.append(set_key(items))
             subsets.append(small[0].view(np.int64))
             subset_sizes.append(small[1])
-            parts.append(part_keys(items, rules).view(np.int64) if size > rules.small else none)
-            sketches.append(sketch(items) if size > rules.small else None)
+            cut = part_keys(items, rules) if size > rules.small else [none]
+            drawn = [rules.sketching(rules.class_of(size) + i) for i in range(len(cut))] if size > rules.small else []
+            parts.append(np.concatenate(cut).view(np.int64))
+            own.append(len(cut[0]))
+            sketches.append([sketch(items, *x) for x in drawn])
+            every.append([x[1] for x in drawn])
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [
@@ -162,11 +174,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -
                 pa.array(subsets, longs),
                 pa.array(subset_sizes, longs),
                 pa.array(parts, longs),
-                pa.array(sketches, pa.binary()),
+                pa.array(own, pa.int64()),
+                pa.array(sketches, pa.list_(pa.binary())),
+                pa.array(every, longs),
             ],
             names=[
                 "doc_id", "text_key", "row_key", "n_shingles", "set_key", "subsets", "subset_sizes", "parts",
-                "sketch",
+                "own_parts", "sketches", "every",
             ],
         )
 
@@ -199,22 +213,21 @@ def _small_links(signed: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def may_link(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+def may_link(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray, every: int, percent: int) -> np.ndarray:
     """Whether sets with sketches ``a`` and ``b`` and sizes ``n`` and ``m`` can be similar enough.
 
-    All sketches are as long as wide ones here. Against a short one, a wide one is folded.
+    In a sketch of one in ``every`` elements, that share of the allowed differences may
+    show. Seven standard deviations more also pass: the chance to miss a link is about
+    that of a collision between 40-bit keys.
     """
-    apart = a ^ b
-    folds = WIDE_SKETCH_BITS // SKETCH_BITS
-    folded = np.bitwise_xor.reduce(apart.reshape(len(apart), folds, SKETCH_BITS // 64), axis=1)
-    places = np.where(
-        np.minimum(n, m) > WIDE, np.bitwise_count(apart).sum(axis=1), np.bitwise_count(folded).sum(axis=1)
-    )
-    return places <= (100 - percent) * (n + m) // (100 + percent)
+    allowed = (100 - percent) * (n + m) // (100 + percent)
+    if every > 1:
+        allowed = allowed / every + 7 * np.sqrt(allowed / every) + 7
+    return np.bitwise_count(a ^ b).sum(axis=1) <= allowed
 
 
 def plausible_links(
-    nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int
+    nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, every: int, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that connect all sets whose sketches differ little enough for a link."""
     group = np.arange(len(nodes))
@@ -222,7 +235,7 @@ def plausible_links(
     for i in range(len(nodes) - 1):
         others = np.flatnonzero(group != group[i])
         others = others[others > i]
-        near = others[may_link(sketches[others], sketches[i], sizes[others], sizes[i], percent)]
+        near = others[may_link(sketches[others], sketches[i], sizes[others], sizes[i], every, percent)]
         joined, one = np.unique(group[near], return_index=True)
         if len(joined):
             group[np.isin(group, joined)] = group[i]
@@ -234,15 +247,19 @@ def plausible_links(
 def _link_runs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Plausible links among the sets under each key; rows come sorted by key."""
 
-    def links(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+    def links(
+        keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, every: np.ndarray, sketches: np.ndarray
+    ) -> pa.RecordBatch:
         starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
         lengths = np.diff(starts, append=len(keys))
-        i = starts[lengths == 2]
-        i = i[may_link(sketches[i], sketches[i + 1], sizes[i], sizes[i + 1], percent)]
-        found = [(nodes[i], nodes[i + 1])]
+        found = [(nodes[:0], nodes[:0])]
+        for drawn in np.unique(every):
+            i = starts[(lengths == 2) & (every[starts] == drawn)]
+            i = i[may_link(sketches[i], sketches[i + 1], sizes[i], sizes[i + 1], drawn, percent)]
+            found.append((nodes[i], nodes[i + 1]))
         for start, length in zip(starts[lengths > 2], lengths[lengths > 2]):
             run = slice(start, start + length)
-            found.append(plausible_links(nodes[run], sizes[run], sketches[run], percent))
+            found.append(plausible_links(nodes[run], sizes[run], sketches[run], every[start], percent))
         a, b = (np.concatenate(ends) for ends in zip(*found))
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
@@ -250,7 +267,7 @@ def _link_runs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
     for batch in batches:
         if not len(batch):
             continue
-        rows = [batch.column(name).to_numpy() for name in ("key", "node", "n_shingles")]
+        rows = [batch.column(name).to_numpy() for name in ("key", "node", "n_shingles", "every")]
         bits = b"".join(x.ljust(WIDE_SKETCH_BITS // 8, b"\0") for x in batch.column("sketch").to_pylist())
         rows.append(np.frombuffer(bits, np.uint64).reshape(len(batch), -1))
         held = rows if held is None else [np.concatenate(pair) for pair in zip(held, rows)]
@@ -268,12 +285,17 @@ def _candidate_groups(signed: DataFrame, percent: int) -> DataFrame:
 
     Such sets agree on a part, and their sketches differ little enough.
     """
+    # One row of each set counts, so that copies of a text don't make its parts look shared.
+    # 40 bits of a key take much less room in the shuffle than the key with its sets.
+    first = keyfilter.matcher(signed.groupBy("set_key").agg(F.min("row_key").alias("row_key")), "row_key")
+    slot = F.col("part").bitwiseAND(F.lit((1 << 40) - 1))
     shared = (
-        signed.select("set_key", F.explode("parts").alias("key"))
-        .groupBy("key")
-        .agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-        .where("low < high")
-        .select("key")
+        signed.where(F.size("parts") > 0)
+        .where(first("row_key"))
+        .select(F.explode("parts").alias("part"))
+        .groupBy(slot.alias("key"))
+        .agg(F.count("*").alias("sets"))
+        .where("sets > 1")
     )
     bits = signed.sparkSession.sparkContext.broadcast(keyfilter.build(shared, "key"))
 
@@ -283,17 +305,24 @@ def _candidate_groups(signed: DataFrame, percent: int) -> DataFrame:
                 rows = batch.slice(start, 500)
                 parts = rows.column("parts")
                 key = parts.flatten()
-                of = np.repeat(np.arange(len(rows)), parts.value_lengths().to_numpy())
-                kept = keyfilter.may_hold(bits.value, key.to_numpy().view(np.uint64))
-                own = rows.select(["set_key", "n_shingles", "sketch"]).take(pa.array(of[kept]))
+                counts = parts.value_lengths().to_numpy()
+                kept = np.flatnonzero(keyfilter.may_hold(bits.value, key.to_numpy().view(np.uint64)))
+                of = np.repeat(np.arange(len(rows)), counts)[kept]
+                # A set has a sketch for its own class, and maybe one for the next.
+                later = kept - (np.cumsum(counts) - counts)[of] >= rows.column("own_parts").to_numpy()[of]
+                drawn = rows.column("every").value_lengths().to_numpy()
+                which = pa.array((np.cumsum(drawn) - drawn)[of] + later)
+                own = rows.select(["set_key", "n_shingles"]).take(pa.array(of))
+                found = [rows.column(name).flatten().take(which) for name in ("every", "sketches")]
                 yield pa.RecordBatch.from_arrays(
-                    [key.filter(pa.array(kept)), *own.columns], names=["key", "node", "n_shingles", "sketch"]
+                    [key.take(pa.array(kept)), *own.columns, *found],
+                    names=["key", "node", "n_shingles", "every", "sketch"],
                 )
 
     edges = (
-        signed.where("sketch IS NOT NULL")
-        .select("set_key", "n_shingles", "parts", "sketch")
-        .mapInArrow(keep_shared, "key long, node long, n_shingles long, sketch binary")
+        signed.where(F.size("parts") > 0)
+        .select("set_key", "n_shingles", "parts", "own_parts", "sketches", "every")
+        .mapInArrow(keep_shared, "key long, node long, n_shingles long, every long, sketch binary")
         .repartition("key")
         .dropDuplicates(["key", "node"])
         .sortWithinPartitions("key", "node")
@@ -350,8 +379,9 @@ def _large_links(documents: DataFrame, signed: DataFrame, shingle: int, percent:
     """Links among the large sets of each candidate group.
 
     One document of each set is read again, and its text goes to the tasks that compare
-    it: it takes less room there than the keys of its elements. Small groups share a task. A group of more than ``BLOCK_SHINGLES`` is cut into blocks, and each pair
-    of its blocks is a task of its own.
+    it: it takes less room there than the keys of its elements. Small groups share a task. A
+    group of more than ``BLOCK_SHINGLES`` is cut into blocks, and each pair of its blocks is
+    a task of its own.
     """
     members = _candidate_groups(signed, percent).join(
         signed.groupBy(F.col("set_key").alias("node")).agg(
@@ -399,7 +429,8 @@ def _grouped(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     signed = documents.mapInArrow(
         lambda batches: _signatures(batches, shingle, percent),
         "doc_id long, text_key long, row_key long, n_shingles long, set_key long, "
-        "subsets array<long>, subset_sizes array<long>, parts array<long>, sketch binary",
+        "subsets array<long>, subset_sizes array<long>, parts array<long>, own_parts long, "
+        "sketches array<binary>, every array<long>",
     ).checkpoint()
     links = _small_links(signed, percent).union(_large_links(documents, signed, shingle, percent))
     roots = connected_components(links).withColumnRenamed("node", "set_key")
@@ -453,9 +484,10 @@ def keep_one_of_each(documents: DataFrame, shingle: int = 5, percent: int = 80)
     # Documents that are alone in their component stay without a join.
     may_share = keyfilter.matcher(kept.where("n > 1"), "root")
     may_leave = keyfilter.matcher(rows.where(may_share("root")), "row_key")(F.xxhash64("doc_id", "text"))
-    alone, others = documents.where(~may_leave), documents.where(may_leave)
-    same = others["doc_id"].eqNullSafe(F.col("kept_id")) & (F.xxhash64(others["text"]) == F.col("kept_key"))
+    alone = documents.where(~may_leave)
+    others = documents.where(may_leave).select(F.struct(*(documents[c] for c in documents.columns)).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("row.text") == F.col("kept_key"))
     kept = kept.select("kept_id", "kept_key", "copies")
     single = others.join(kept.where("copies = 1").hint("shuffle_hash"), same, "left_semi")
-    repeated = others.join(kept.where("copies > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return alone.union(single).union(repeated)
+    repeated = others.join(kept.where("copies > 1"), same, "left_semi").select("row.*")
+    return alone.union(single.select("row.*")).union(repeated.dropDuplicates(["doc_id", "text"]))

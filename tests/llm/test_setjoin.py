@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from panelcast.llm import setjoin
@@ -29,13 +30,32 @@ def edited(words, edits, rng):
     return " ".join(words)
 
 
+def test_sketches_let_links_pass_and_hold_others_back():
+    rng = np.random.default_rng(1)
+    rules = setjoin.SizeRules(80)
+    for size in (200, 1500, 5000, 40_000):
+        at = rules.class_of(size)
+        places, every = rules.sketching(at)
+
+        def bits(items):
+            found = setjoin.sketch(np.sort(items), places, every)
+            return np.frombuffer(found, np.uint64)[None]
+
+        sets = rng.integers(0, 1 << 64, (20, size), np.uint64)
+        for a, b in zip(sets, sets[1:]):
+            near = np.concatenate([a[rules.differing(size) // 2 :], b[: rules.differing(size) // 2]])
+            n = np.array([size])
+            assert setjoin.may_link(bits(a), bits(near), n, n, every, 80)[0]
+            assert not setjoin.may_link(bits(a), bits(b), n, n, every, 80)[0]
+
+
 @pytest.mark.parametrize("shingle,percent,blocks", [(3, 90, 1_000_000), (5, 80, 1_000_000), (3, 90, 700)])
 def test_components_equal_brute_force(spark, monkeypatch, shingle, percent, blocks):
     monkeypatch.setattr(setjoin, "BLOCK_SHINGLES", blocks)
     rng = random.Random(shingle)
     rows = [(900, None), (901, ""), (902, " \n\t"), (903, "one two"), (904, "One  TWO"), (905, "one")]
-    for size in (4, 9, 11, 16, 21, 23, 24, 30, 60, 150, 400):
-        base = [f"w{rng.randrange(60)}" for _ in range(size)]
+    for size in (4, 9, 11, 16, 21, 23, 24, 30, 60, 150, 400, 2500, 7000):
+        base = [f"w{rng.randrange(max(60, size))}" for _ in range(size)]
         rows += [(len(rows), edited(base, e, rng)) for e in (0, 0, 1, 1, 2, 3, size // 40, size // 30, size // 20)]
         rows.append((len(rows), " ".join(base[1:])))
         rows.append((len(rows), " ".join([*base, "a", "b"])))
@@ -67,7 +87,7 @@ def test_keep_one_of_each(spark):
         (10, "", "h"),
         (None, " ".join(words[::-1]), "i"),
     ]
-    documents = spark.createDataFrame(rows, "doc_id long, text string, root string")
+    documents = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, root string, kept_id int")
     kept = setjoin.keep_one_of_each(documents)
     assert kept.columns == documents.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 7, 8, 9, 10]
