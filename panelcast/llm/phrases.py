@@ -6,8 +6,8 @@ length is how often the phrase occurs. The words before an interval's suffixes (
 Burrows-Wheeler transform) extend the phrase to the left, and splitting the interval
 extends it to the right. Counts are summed over the shards, so they are exact.
 
-Three passes keep the sums small: words first, then pairs of frequent words, then the
-phrases all of whose pairs are frequent. What one pass tells the next is a bitmap of
+Passes of growing length keep the sums small: words first, then pairs of frequent words,
+then triples of frequent pairs, and so on. What one pass tells the next is a bitmap of
 hashed keys. It may let rare phrases pass, which the last sum drops again.
 """
 
@@ -94,11 +94,11 @@ class PhraseIndex:
         self.left = place[self.suffixes - 1]
         self.first = self.words[self.suffixes]
 
-    def phrases(self, keep: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None):
+    def phrases(self, keep: Callable[[int, np.ndarray], np.ndarray] | None = None):
         """Yield per length from 2 the phrases as ``(places, counts)``.
 
         ``places`` holds where in the sequence one occurrence of each phrase starts.
-        ``keep(first, second)`` tells which pairs of words may be part of a phrase.
+        ``keep(length, places)`` tells which phrases to yield and to extend.
         """
         changed = np.diff(self.first, prepend=-1) != 0
         interval, alive = np.cumsum(changed), self.first != 0
@@ -113,9 +113,8 @@ class PhraseIndex:
             starts = np.flatnonzero(begins)
             counts = np.diff(np.append(starts, len(begins)))
             found = alive[starts]
-            if length == 2 and keep is not None:
-                at = self.suffixes[starts[found]]
-                found[found] = keep(self.words[at], self.words[at + 1])
+            if keep is not None:
+                found[found] = keep(length, self.suffixes[starts[found]])
                 alive = found[interval - 1]
             yield self.suffixes[starts[found]], counts[found]
 
@@ -186,8 +185,12 @@ def count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "phrase", "key").agg(F.sum("count").alias("count"))
 
 
-def _pair_keys(keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix64(keys[first - 1] + np.uint64(1)) + keys[second - 1]
+def _phrase_keys(keys: np.ndarray, words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Keys of the phrases of one length that start at the given places of a word sequence."""
+    found = keys[words[places] - 1]
+    for i in range(1, length):
+        found = mix64(found + np.uint64(1)) + keys[words[places + i] - 1]
+    return found
 
 
 def count_phrases(texts: DataFrame, words: DataFrame, min_count: int, longest: int) -> DataFrame:
@@ -195,29 +198,38 @@ def count_phrases(texts: DataFrame, words: DataFrame, min_count: int, longest: i
 
     ``words`` is the result of :func:`count_words`.
     """
-    spark = texts.sparkSession
+    context = texts.sparkSession.sparkContext
     often = F.col("count") >= min_count
-    word_bits = spark.sparkContext.broadcast(keyfilter.build(words.where(often), "key"))
-
-    def frequent(keys: np.ndarray, sequence: np.ndarray) -> np.ndarray:
-        """The sequence with words counted from 1, and breaks for rare ones."""
-        known = np.append(np.where(keyfilter.may_hold(word_bits.value, keys), np.arange(1, len(keys) + 1), 0), 0)
-        left = known[sequence]
-        return left[(left != 0) | (np.append(left[1:], 0) != 0)]
-
-    def pairs(lang: str, names: pa.Array, keys: np.ndarray, sequence: np.ndarray) -> Iterator[pa.RecordBatch]:
-        index = PhraseIndex(frequent(keys, sequence), 2)
-        for at, counts in index.phrases():
-            yield from _rows(key=_pair_keys(keys, index.words[at], index.words[at + 1]).view(np.int64), count=counts)
-
-    found = _each_shard(texts, pairs, "key long, count long")
-    shared = found.groupBy("key").agg(F.sum("count").alias("count")).where(often)
-    pair_bits = spark.sparkContext.broadcast(keyfilter.build(shared, "key"))
-
-    def phrases(lang: str, names: pa.Array, keys: np.ndarray, sequence: np.ndarray) -> Iterator[pa.RecordBatch]:
-        index = PhraseIndex(frequent(keys, sequence), longest)
-        kept = index.phrases(lambda a, b: keyfilter.may_hold(pair_bits.value, _pair_keys(keys, a, b)))
-        for length, (at, counts) in enumerate(kept, 2):
+    word_bits = context.broadcast(keyfilter.build(words.where(often), "key"))
+
+    def indexed(keys: np.ndarray, sequence: np.ndarray, length: int, known: tuple) -> tuple[PhraseIndex, Iterator]:
+        """Index of a shard with breaks for rare words, and its phrases whose parts are all frequent."""
+        numbers = np.append(np.where(keyfilter.may_hold(word_bits.value, keys), np.arange(1, len(keys) + 1), 0), 0)
+        left = numbers[sequence]
+        index = PhraseIndex(left[(left != 0) | (np.append(left[1:], 0) != 0)], length)
+
+        def keep(length: int, places: np.ndarray) -> np.ndarray:
+            if length - 2 >= len(known):
+                return np.ones(len(places), bool)
+            return keyfilter.may_hold(known[length - 2].value, _phrase_keys(keys, index.words, places, length))
+
+        return index, index.phrases(keep)
+
+    known: tuple = ()
+    for length in range(2, longest):
+
+        def count(lang: str, names: pa.Array, keys: np.ndarray, sequence: np.ndarray, length=length, known=known):
+            index, found = indexed(keys, sequence, length, known)
+            *_, (places, counts) = found
+            yield from _rows(key=_phrase_keys(keys, index.words, places, length).view(np.int64), count=counts)
+
+        counted = _each_shard(texts, count, "key long, count long")
+        shared = counted.groupBy("key").agg(F.sum("count").alias("count")).where(often)
+        known = (*known, context.broadcast(keyfilter.build(shared, "key")))
+
+    def spelled(lang: str, names: pa.Array, keys: np.ndarray, sequence: np.ndarray) -> Iterator[pa.RecordBatch]:
+        index, found = indexed(keys, sequence, longest, known)
+        for length, (at, counts) in enumerate(found, 2):
             for some in range(0, len(at), 50_000):
                 places = at[some : some + 50_000]
                 parts = [names.take(pa.array(index.words[places + i] - 1)) for i in range(length)]
@@ -228,7 +240,7 @@ def count_phrases(texts: DataFrame, words: DataFrame, min_count: int, longest: i
                     count=counts[some : some + 50_000],
                 )
 
-    found = _each_shard(texts, phrases, "lang string, phrase string, count long")
+    found = _each_shard(texts, spelled, "lang string, phrase string, count long")
     return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(often)
 
 
