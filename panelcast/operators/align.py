@@ -7,7 +7,7 @@ raw inputs grow; the scale is in the number of instruments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import constants as K
@@ -22,21 +22,25 @@ def month_calendar(first: str = K.FIRST_MONTH, last: str = K.LAST_MONTH) -> F.Co
     return F.transform(months, lambda d: F.date_format(d, "yyyy-MM"))
 
 
-def indicator_columns(
-    links: DataFrame, monthly_values: DataFrame, roles: tuple[str, ...] = K.ROLES
-) -> DataFrame:
-    """Wide indicator values per instrument and month: one column per role.
+def month_number(month: str) -> F.Column:
+    """Months since year 0 of a column of 'yyyy-MM' keys."""
+    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1
+
+
+def pack_series(monthly_values: DataFrame) -> DataFrame:
+    """One row per series: ``(series_id, series)``, its values as an array by month.
 
-    Links are joined to the monthly values of their series, then pivoted on the
-    known role list in a single aggregation. A shared series is joined once per
-    linked instrument, which is the size of the panel itself.
+    ``series`` holds the number of its first month and one value per month since then,
+    null where the series has none.
     """
-    long = links.join(monthly_values, "series_id", "inner")
-    return (
-        long.groupBy("instrument_id", "year_month")
-        .pivot("role", list(roles))
-        .agg(F.max("value"))
+    entries = F.map_from_entries(F.collect_list(F.struct("month", "value")))
+    packed = (
+        monthly_values.withColumn("month", month_number("year_month"))
+        .groupBy("series_id")
+        .agg(F.min("month").alias("first"), F.max("month").alias("last"), entries.alias("entries"))
     )
+    values = F.transform(F.sequence("first", "last"), lambda month: F.try_element_at("entries", month))
+    return packed.select("series_id", F.struct("first", values.alias("values")).alias("series"))
 
 
 def align_panel_inputs(
@@ -50,23 +54,30 @@ def align_panel_inputs(
     Rows are the target's months, with no range filter; indicator months without a
     target month add no row. A role that is not configured, or a series without
     that month, gives null.
+
+    Series are joined packed, one row each, so a series that very many instruments share
+    costs a row per instrument there. Months are looked up after the rows have gone to
+    their instruments.
     """
-    wide = indicator_columns(links, monthly_values, roles)
-    out = target.select("instrument_id", "year_month", K.TARGET).join(
-        wide, ["instrument_id", "year_month"], "left"
+    linked = links.join(pack_series(monthly_values), "series_id")
+    wide = linked.groupBy("instrument_id").agg(
+        *(F.first(F.when(F.col("role") == role, F.col("series")), ignorenulls=True).alias(role) for role in roles)
+    )
+    month = month_number("year_month")
+    return target.join(wide, "instrument_id", "left").select(
+        "instrument_id",
+        "year_month",
+        K.TARGET,
+        *(F.get(F.col(role)["values"], month - F.col(role)["first"]).alias(role) for role in roles),
     )
-    return out.select("instrument_id", "year_month", K.TARGET, *roles)
 
 
 def missing_target_months(
     target: DataFrame, first: str = K.FIRST_MONTH, last: str = K.LAST_MONTH
 ) -> DataFrame:
     """Calendar months of ``first..last`` with no target row, per instrument that has any."""
-    instruments = target.select("instrument_id").distinct()
-    calendar = instruments.select("instrument_id", F.explode(month_calendar(first, last)).alias("year_month"))
-    return calendar.join(
-        target.select("instrument_id", "year_month"), ["instrument_id", "year_month"], "left_anti"
-    )
+    held = target.groupBy("instrument_id").agg(F.collect_set("year_month").alias("held"))
+    return held.select("instrument_id", F.explode(F.array_except(month_calendar(first, last), "held")).alias("year_month"))
 
 
 def complete_calendar(
@@ -78,21 +89,26 @@ def complete_calendar(
     """Keep months of ``first..last`` and add a null row for every missing month.
 
     ``added`` marks the new rows. Instruments with no row in the range are absent;
-    every present instrument ends with one row per month of the range.
+    every present instrument ends with one row per month of the range. Each row brings
+    the missing months up to the next one, and the first row also those before it, so
+    the input is read once.
     """
-    in_range = aligned.where(F.col("year_month").between(first, last))
-    instruments = in_range.select("instrument_id").distinct()
-    calendar = instruments.select(
-        "instrument_id", F.explode(month_calendar(first, last)).alias("year_month")
+    order = Window.partitionBy("instrument_id").orderBy("year_month")
+    own = F.to_date(F.concat("year_month", F.lit("-01")))
+    start = F.when(F.row_number().over(order) == 1, F.to_date(F.lit(f"{first}-01"))).otherwise(own)
+    end = F.coalesce(F.add_months(F.lead(own).over(order), -1), F.to_date(F.lit(f"{last}-01")))
+    months = aligned.where(F.col("year_month").between(first, last)).select(
+        "*", F.sequence(start, end, F.expr("INTERVAL 1 MONTH")).alias("__months")
     )
-    joined = calendar.join(
-        in_range.withColumn("__present", F.lit(True)), ["instrument_id", "year_month"], "left"
+    spread = months.select("*", F.explode("__months").alias("__day")).withColumn(
+        "__month", F.date_format("__day", "yyyy-MM")
     )
-    return joined.select(
+    present = F.col("__month") == F.col("year_month")
+    return spread.select(
         "instrument_id",
-        "year_month",
-        *value_cols,
-        F.col("__present").isNull().alias("added"),
+        F.col("__month").alias("year_month"),
+        *(F.when(present, F.col(c)).alias(c) for c in value_cols),
+        (~present).alias("added"),
     )
 
 

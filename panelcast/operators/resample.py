@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import constants as K
-from panelcast.functions import month_key
+from panelcast.functions import month_key, pct_change
 from panelcast.operators.fill import fill_gaps, interpolate_linear
 
 
@@ -106,3 +106,39 @@ def target_monthly_price(
         per_gram.cast("double").alias(K.TARGET),
         F.col("mean_price").isNull().alias("imputed"),
     )
+
+
+def indicator_revision_impact(parsed: DataFrame, catalog: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Monthly indicator values that differ if the last delivered row of a time counts, not the first.
+
+    ``parsed`` holds every dated observation. Both versions are resampled and filled like
+    :func:`monthly_indicator_values`, side by side in one pass. One row per series and month
+    whose values lie apart by more than ``tolerance`` of the larger one, or of which one is null.
+    """
+    order = F.struct("loaded_at", "line_no", "value")
+    versions = parsed.groupBy("series_id", "obs_time").agg(
+        F.min(order)["value"].alias("first"), F.max(order)["value"].alias("last")
+    )
+    monthly_grain = F.col("grain_class") == "monthly"
+
+    def value(version: str) -> tuple[F.Column, F.Column]:
+        held = F.col(version).isNotNull()
+        earliest = F.min(F.when(held, F.struct("obs_time", version)))[version]
+        found = F.when(F.first("grain_class") == "monthly", F.avg(version)).otherwise(earliest)
+        return found.alias(version), F.count(version).alias(f"{version}_count")
+
+    rows = _with_class(versions, catalog, ("monthly", "daily", "intraday"))
+    months = rows.groupBy("series_id", "grain_class", month_key("obs_time").alias("year_month")).agg(
+        *value("first"), *value("last")
+    )
+    filled = fill_gaps(months, ["series_id"], "year_month", ["first", "last"], prefer="forward")
+    # A daily series has no row for a month without values, so nothing is filled there.
+    first, last = (F.when(monthly_grain | (F.col(f"{v}_count") > 0), F.col(v)) for v in ("first", "last"))
+    apart = F.abs(F.col("first_value") - F.col("last_value")) > tolerance * F.greatest(
+        F.abs("first_value"), F.abs("last_value")
+    )
+    return (
+        filled.select("series_id", "year_month", first.alias("first_value"), last.alias("last_value"))
+        .where((F.col("first_value").isNull() != F.col("last_value").isNull()) | apart)
+        .withColumn("change_pct", pct_change("last_value", F.col("first_value")))
+    )

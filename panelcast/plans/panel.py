@@ -86,6 +86,12 @@ def first_valid_value_per_month(spark: SparkSession, source_dir: str) -> DataFra
     return resample.first_valid_value_per_month(wl.dedup_obs(), wl.catalog())
 
 
+def indicator_revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly indicator values that later deliveries of the same dates would change."""
+    wl = Workload(spark, source_dir)
+    return resample.indicator_revision_impact(wl.parsed_obs(), wl.catalog())
+
+
 def target_monthly_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each instrument's monthly target price per gram; fails on a price below one dollar."""
     return Workload(spark, source_dir).target()
