@@ -113,19 +113,20 @@ def complete_calendar(
 
 
 def fill_panel_gaps(
-    completed: DataFrame, roles: tuple[str, ...] = K.ROLES
+    completed: DataFrame, roles: tuple[str, ...] = K.ROLES, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Fill a completed panel per instrument in month order.
 
     The target takes the next non-null value, else the previous one (backward, then
     forward); each indicator takes the previous value, else the next one. A column
-    null for a whole instrument stays null. ``target_filled`` marks filled targets.
+    null for a whole instrument stays null. ``target_filled`` marks filled targets. Columns
+    named in ``keep`` stay as they are.
     """
     keys = ["instrument_id"]
     marked = completed.withColumn("target_filled", F.col(K.TARGET).isNull())
     target_filled = fill_gaps(marked, keys, "year_month", [K.TARGET], prefer="backward")
     filled = fill_gaps(target_filled, keys, "year_month", list(roles), prefer="forward")
-    return filled.select("instrument_id", "year_month", K.TARGET, *roles, "target_filled")
+    return filled.select("instrument_id", "year_month", K.TARGET, *roles, "target_filled", *keep)
 
 
 def sparse_row_flags(

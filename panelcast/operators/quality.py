@@ -228,6 +228,12 @@ def panel_quality_report(
 STRUCTURAL_CHECKS = ("unique_months", "price_floor", "span")
 
 
+def failing_instruments(report: DataFrame) -> DataFrame:
+    """Instruments that failed an ``error`` check: ``(instrument_id, checks)``, the names of those checks."""
+    failed = report.where((F.col("severity") == "error") & ~F.col("passed"))
+    return failed.groupBy("instrument_id").agg(F.sort_array(F.collect_set("check")).alias("checks"))
+
+
 def enforce(report: DataFrame, checks: tuple[str, ...] | None = None) -> DataFrame:
     """Raise :class:`QualityError` if an ``error`` check failed; return the report otherwise.
 

@@ -76,10 +76,22 @@ def monthly_indicator_values(dedup: DataFrame, catalog: DataFrame) -> DataFrame:
     return fill_gaps(monthly, ["series_id"], "year_month", ["value"], prefer="forward")
 
 
+def monthly_means(parsed_quotes: DataFrame) -> DataFrame:
+    """Mean repaired price and number of rows per instrument and month; undated rows have a null month."""
+    return parsed_quotes.groupBy("instrument_id", month_key("quote_date").alias("year_month")).agg(
+        F.avg("repaired_price").alias("mean_price"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def target_monthly_price(
     clean_quotes: DataFrame, enforce_floor: bool = True, floor: float = 1.0
 ) -> DataFrame:
-    """Monthly target price per instrument in USD per gram.
+    """Monthly target price per instrument in USD per gram (see :func:`target_from_means`)."""
+    return target_from_means(monthly_means(clean_quotes), enforce_floor, floor)
+
+
+def target_from_means(monthly: DataFrame, enforce_floor: bool = False, floor: float = 1.0) -> DataFrame:
+    """Monthly target price per instrument in USD per gram, from the months' mean prices.
 
     The monthly mean of non-null repaired prices (every dated row counts, repeats
     included); months with none are filled by linear interpolation over the
@@ -88,9 +100,6 @@ def target_monthly_price(
     Instruments without any priced month give no rows. With ``enforce_floor`` the job
     fails if any price per gram is below ``floor``.
     """
-    monthly = clean_quotes.groupBy(
-        "instrument_id", month_key("quote_date").alias("year_month")
-    ).agg(F.avg("repaired_price").alias("mean_price"))
     interpolated = interpolate_linear(
         monthly, ["instrument_id"], "year_month", "mean_price", out="price_ounce"
     ).where(F.col("price_ounce").isNotNull())

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast import constants as K
 from panelcast.operators import align, cleaning, profile, quality, resample
 from panelcast.plans.workload import Workload
 from panelcast.sources import RAW_TABLES, read_raw
@@ -94,7 +95,7 @@ def indicator_revision_impact(spark: SparkSession, source_dir: str) -> DataFrame
 
 def target_monthly_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each instrument's monthly target price per gram; fails on a price below one dollar."""
-    return Workload(spark, source_dir).target()
+    return resample.target_monthly_price(Workload(spark, source_dir).clean_quotes())
 
 
 # -- alignment and filling --------------------------------------------------------------
@@ -139,10 +140,10 @@ def build_panel(
     """The panel job: build, check, stop on a failed error check, and write the tables.
 
     The panel is materialized once (a reliable checkpoint) and the quality report runs
-    on that copy. The job stops before writing when one of ``stop_checks`` fails
-    (``None``: any error check). Data findings such as flat years or large drops are
-    kept in the written ``panel_quality`` table and logged. A passing panel replaces
-    the stored ``panel`` table.
+    on that copy. The report is written as ``panel_quality``, and the instruments that
+    failed any error check as ``panel_failures``, whatever they say. Then the job stops if
+    one of ``stop_checks`` failed (``None``: any error check). A passing panel replaces the
+    stored ``panel`` table.
     """
     built_here = not wl.has("panel")
     panel = wl.materialize("panel")
@@ -152,13 +153,17 @@ def build_panel(
         # The observed cleaning ran inside the checkpoint job just finished.
         log.info("quote rows dropped for an unparsed date: %s", obs.get.get("dropped_rows"))
     report = quality.panel_quality_report(panel).checkpoint(eager=True)
-    quality.enforce(report, stop_checks)
-    failed = report.where((F.col("severity") == "error") & ~F.col("passed")).count()
+    failures = quality.failing_instruments(report)
+    if write:
+        wl.store.write(report, "panel_quality")
+        wl.store.write(failures, "panel_failures")
+        failures = wl.store.read(wl.spark, "panel_failures")
+    failed = failures.count()
     if failed:
-        log.warning("panel quality: %d failed error checks on data findings", failed)
+        log.warning("panel quality: %d instruments failed an error check", failed)
+    quality.enforce(report, stop_checks)
     if not write:
         return panel
-    wl.store.write(report, "panel_quality")
     wl.store.write(panel, "panel")
     stored = wl.store.read(wl.spark, "panel")
     wl.put("panel", stored)
@@ -170,6 +175,42 @@ def prepare_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_panel(Workload(spark, source_dir))
 
 
+def panel_build_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every instrument's rows on the way to the panel: read, undated, added, dropped, kept."""
+    wl = Workload(spark, source_dir)
+    # The months carry their row counts, so the quotes are read and parsed once.
+    months = resample.monthly_means(cleaning.parse_quotes(wl.raw("quote_rows"))).checkpoint()
+    undated = F.col("year_month").isNull()
+    read = months.groupBy("instrument_id").agg(
+        F.sum("rows").alias("rows_read"), F.coalesce(F.sum(F.when(undated, F.col("rows"))), F.lit(0)).alias("undated_rows")
+    )
+    target = resample.target_from_means(months.where(~undated))
+    inside = F.col("year_month").between(K.FIRST_MONTH, K.LAST_MONTH)
+    targets = target.groupBy("instrument_id").agg(
+        F.count(F.lit(1)).alias("target_months"),
+        F.count_if("imputed").alias("imputed_months"),
+        F.count_if(~inside).alias("outside_months"),
+    )
+    completed = align.complete_calendar(align.align_panel_inputs(target, wl.links(), wl.monthly_values()))
+    rows = align.sparse_row_flags(align.fill_panel_gaps(completed, keep=("added",)))
+    panels = rows.groupBy("instrument_id").agg(
+        F.count_if("added").alias("added_months"),
+        sum((F.count(role) == 0).cast("int") for role in K.ROLES).alias("empty_indicators"),
+        F.count_if(~F.col("kept")).alias("sparse_rows"),
+        F.count_if("kept").alias("panel_rows"),
+    )
+    joined = read.join(targets, "instrument_id", "left").join(panels, "instrument_id", "left")
+    counts = ("target_months", "imputed_months", "outside_months", "added_months")
+    return joined.select(
+        "instrument_id",
+        "rows_read",
+        "undated_rows",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in counts),
+        "empty_indicators",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("sparse_rows", "panel_rows")),
+    )
+
+
 # -- quality checks ---------------------------------------------------------------------
 
 

@@ -9,7 +9,10 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast import constants as K
 from panelcast.operators import align, cleaning, resample
@@ -34,6 +37,27 @@ class Workload:
             self._cache["raw:" + name] = df
         self.observations: dict[str, Observation] = {}
 
+    def loaded_until(self, time: dt.datetime, store: TableStore | None = None) -> Workload:
+        """The workload as it was when only rows loaded up to ``time`` had arrived."""
+        arrived = F.col("loaded_at") <= F.lit(time).cast("timestamp_ntz")
+        early = {name: self.raw(name).where(arrived) for name in ("quote_rows", "indicator_obs")}
+        rest = {name: self.raw(name) for name in ("indicator_series", "panel_inputs")}
+        return Workload(self.spark, self.source_dir, store or self.store, early | rest)
+
+    def input_key(self) -> str:
+        """A key of the rows that the panel is built from, which changes when any come or go.
+
+        Quotes and observations count by id, load time and line, so only those narrow
+        columns are read.
+        """
+        parts = []
+        for name, own in (("quote_rows", "instrument_id"), ("indicator_obs", "series_id"), ("indicator_series", None), ("panel_inputs", None)):
+            table = self.raw(name)
+            columns = [own, "loaded_at", "line_no"] if own else sorted(table.columns)
+            total = F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+            parts += list(table.agg(F.count(F.lit(1)), total).first())
+        return "-".join(str(part or 0) for part in parts)
+
     # -- plumbing -------------------------------------------------------------------------
 
     @property
@@ -79,7 +103,10 @@ class Workload:
         return self._memo("clean_quotes", build)
 
     def target(self) -> DataFrame:
-        return self._memo("target", lambda: resample.target_monthly_price(self.clean_quotes()))
+        """Monthly target prices. A price below the floor is left to the quality checks."""
+        return self._memo(
+            "target", lambda: resample.target_monthly_price(self.clean_quotes(), enforce_floor=False)
+        )
 
     def catalog(self) -> DataFrame:
         return self._memo(
