@@ -19,6 +19,10 @@ from panelcast.operators import align, cleaning, resample
 from panelcast.sources import TableStore, default_store, read_raw
 
 
+# The first deliveries had arrived by then; corrections and late rows came later.
+FIRST_DELIVERY = dt.datetime(2026, 1, 8)
+
+
 class Workload:
     def __init__(
         self,
@@ -37,6 +41,11 @@ class Workload:
             self._cache["raw:" + name] = df
         self.observations: dict[str, Observation] = {}
 
+    def anew(self) -> Workload:
+        """The same inputs and store, with no stage built yet."""
+        raw = {name.removeprefix("raw:"): df for name, df in self._cache.items() if name.startswith("raw:")}
+        return Workload(self.spark, self.source_dir, self._store, raw)
+
     def loaded_until(self, time: dt.datetime, store: TableStore | None = None) -> Workload:
         """The workload as it was when only rows loaded up to ``time`` had arrived."""
         arrived = F.col("loaded_at") <= F.lit(time).cast("timestamp_ntz")
