@@ -21,6 +21,15 @@ def split_name(month: Column | str = "year_month", splits=K.SPLITS) -> Column:
     )
 
 
+def rolling_splits(test_year: int, first: str = K.SPLITS[0][1]) -> tuple[tuple[str, str, str], ...]:
+    """Splits that test one year, validate on the year before, and train on all earlier ones."""
+    return (
+        ("train", first, f"{test_year - 2}-12"),
+        ("validation", f"{test_year - 1}-01", f"{test_year - 1}-12"),
+        ("test", f"{test_year}-01", f"{test_year}-12"),
+    )
+
+
 def check_predictors(predictors=K.PREDICTORS, labels=K.LABEL_NAMES) -> list[str]:
     """The ordered predictor list; raises if a label column is among them."""
     leaked = [p for p in predictors if p in labels]

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,9 +21,10 @@ from panelcast import constants as K
 from panelcast.operators import evaluate as ev
 from panelcast.operators import models as mdl
 from panelcast.operators import split as sp
-from panelcast.plans.features import write_split_table
+from panelcast.plans.features import write_feature_table, write_split_table
 from panelcast.plans.panel import build_panel
-from panelcast.plans.workload import Workload
+from panelcast.plans.workload import FIRST_DELIVERY, Workload
+from panelcast.sources import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +45,18 @@ def stored_panel(wl: Workload) -> DataFrame:
     return wl.get("panel_table")
 
 
+def stored_features(wl: Workload) -> DataFrame:
+    """The written feature table of this store, built from the stored panel if absent."""
+    if not wl.has("features_table"):
+        stored_panel(wl)
+        if wl.store.exists(wl.spark, "features"):
+            wl.put("features", wl.store.read(wl.spark, "features"))
+        else:
+            write_feature_table(wl)
+        wl.put("features_table", wl.get("features"))
+    return wl.get("features_table")
+
+
 def stored_splits(wl: Workload) -> DataFrame:
     """The written split table of this store, built from the stored panel if absent."""
     if not wl.has("splits_table"):
@@ -293,6 +308,89 @@ def save_and_reload_models(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def walk_forward(wl: Workload, years: range, parallelism: int = 3) -> DataFrame:
+    """Scores of all models on each year, fitted anew on the years before it.
+
+    All fits read one stored feature table; only the split boundaries move.
+    """
+    features = stored_features(wl).persist(StorageLevel.MEMORY_AND_DISK)
+    panel = stored_panel(wl)
+
+    def scored(year: int) -> DataFrame | None:
+        splits = sp.split_feature_table(features, sp.rolling_splits(year))
+        test = splits.where(F.col("split") == "test")
+        if test.isEmpty():
+            return None
+        models, _ = fit_all(splits)
+        rows = mdl.score(test, models).select("instrument_id", "year_month", "split", K.LABEL, *mdl.PREDICTION_COLUMNS.values())
+        metrics = ev.evaluate(ev.with_base_price(mdl.to_long(rows), panel))
+        return metrics.withColumn("test_year", F.lit(year)).checkpoint()
+
+    try:
+        with ThreadPoolExecutor(parallelism) as pool:
+            years_found = [found for found in pool.map(scored, years) if found is not None]
+    finally:
+        features.unpersist()
+    if not years_found:
+        raise ValueError(f"no feature rows in {years.start} to {years.stop - 1}")
+    naive = F.max(F.when(F.col("model") == "Naive Baseline", F.col("mae"))).over(Window.partitionBy("test_year"))
+    return (
+        reduce(DataFrame.unionByName, years_found)
+        .withColumn("beats_naive", F.col("mae") < naive)
+        .select("model", "test_year", "n_rows", "rmse", "mae", "r2", "beats_naive")
+    )
+
+
+def walk_forward_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether any model beats the naive baseline steadily, year by year from 2020 to 2025."""
+    return walk_forward(Workload(spark, source_dir), range(2020, 2026))
+
+
+def retrain_and_promote(wl: Workload) -> DataFrame:
+    """Refit the saved models on this workload's rows, and replace each one that its refit beats.
+
+    Both are scored on the validation rows. One row per model with both figures, the
+    naive baseline's, and whether the refit took the saved model's place. Saved models that
+    stay are not written again. One that does not load is replaced.
+    """
+    splits = stored_splits(wl)
+    saved = load_models(wl)
+    refitted, _ = fit_all(splits)
+    validation = splits.where(F.col("split") == "validation")
+
+    def errors(models: dict[str, Model | None]) -> dict[str, tuple[int, float | None]]:
+        rows = mdl.score(validation, models).select(
+            "instrument_id", "year_month", "split", K.LABEL, *(mdl.PREDICTION_COLUMNS[n] for n in (*models, "Naive Baseline"))
+        )
+        long = mdl.to_long(rows, names=(*models, "Naive Baseline"))
+        return {r.model: (r.n_rows, r.mae) for r in ev.evaluate(ev.with_base_price(long, stored_panel(wl))).collect()}
+
+    before, after = errors(saved), errors(refitted)
+    rows = []
+    for name in K.FITTED_MODELS:
+        count, old = before.get(name, (0, None))
+        new = after.get(name, (0, None))[1]
+        promoted = new is not None and (old is None or new < old)
+        if promoted:
+            save_model(wl, name, refitted[name])
+        rows.append((name, count, old, new, after.get("Naive Baseline", (0, None))[1], promoted))
+    return wl.spark.createDataFrame(
+        rows, "model string, n_rows long, stored_mae double, retrained_mae double, naive_mae double, promoted boolean"
+    )
+
+
+def retrain_and_promote_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Models saved after the first deliveries, against the same models fitted on all rows."""
+    everything = Workload(spark, source_dir)
+    models = TableStore(everything.store.path(f"promotions/{uuid4()}"))
+    train_models(everything.loaded_until(FIRST_DELIVERY, models))
+    # The job reads the earlier run's models, and builds its own tables from all rows.
+    later = Workload(spark, source_dir, models)
+    later.put("panel_table", stored_panel(everything))
+    later.put("splits_table", stored_splits(everything))
+    return retrain_and_promote(later)
+
+
 def top_feature_importances(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Each tree model's ``k`` most important predictors by its own importance measure."""
     return top_importances(Workload(spark, source_dir), k)

@@ -8,7 +8,9 @@ rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import constants as K
@@ -16,11 +18,23 @@ from panelcast.operators import cleaning, quality
 from panelcast.plans.workload import Workload
 from panelcast.sources import TableStore
 
+TABLE = "panel_by_instrument"
+# Initial deliveries ended before this time; corrections and late rows came after it.
+LOADED_UNTIL = dt.datetime(2026, 1, 10)
+
 
-def write_partitioned_panel(panel: DataFrame, store: TableStore, table: str) -> None:
-    """Write panel rows into the instrument-partitioned table, replacing only their instruments."""
+def write_partitioned_panel(panel: DataFrame, store: TableStore, table: str, affected: DataFrame | None = None) -> None:
+    """Write panel rows into the instrument-partitioned table, replacing only their instruments.
+
+    Instruments of ``affected`` without rows lose their old ones: a row without a month
+    takes their place, which readers leave out.
+    """
+    panel = panel.select(*K.PANEL_COLUMNS)
+    if affected is not None:
+        gone = affected.select("instrument_id").join(panel, "instrument_id", "left_anti")
+        panel = panel.unionByName(gone, allowMissingColumns=True)
     (
-        panel.select(*K.PANEL_COLUMNS)
+        panel
         .repartition("instrument_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -32,7 +46,7 @@ def write_partitioned_panel(panel: DataFrame, store: TableStore, table: str) ->
 def read_partitioned_panel(store: TableStore, spark, table: str) -> DataFrame:
     """The table's rows; Spark infers a narrower type for ids from the folder names."""
     panel = spark.read.parquet(store.path(table)).withColumn("instrument_id", F.col("instrument_id").cast("bigint"))
-    return panel.select(*K.PANEL_COLUMNS)
+    return panel.where(F.col("year_month").isNotNull()).select(*K.PANEL_COLUMNS)
 
 
 def affected_instruments(new_quotes: DataFrame, new_obs: DataFrame, panel_inputs: DataFrame) -> DataFrame:
@@ -51,7 +65,7 @@ def upsert_panel(
     new_quotes: DataFrame,
     new_obs: DataFrame,
     store: TableStore,
-    table: str = "panel_by_instrument",
+    table: str = TABLE,
     stop_checks: tuple[str, ...] | None = quality.STRUCTURAL_CHECKS,
 ) -> DataFrame:
     """Rebuild the affected instruments' panels from all their rows, check them, and merge.
@@ -78,5 +92,17 @@ def upsert_panel(
     )
     rebuilt = scoped.materialize("panel")
     quality.enforce(quality.panel_quality_report(rebuilt), stop_checks)
-    write_partitioned_panel(rebuilt, store, table)
+    write_partitioned_panel(rebuilt, store, table, affected)
     return read_partitioned_panel(store, spark, table)
+
+
+def refresh_panel(wl: Workload, loaded_until: dt.datetime, table: str = TABLE) -> DataFrame:
+    """Merge the rows loaded after ``loaded_until`` into the panel built from those before."""
+    write_partitioned_panel(wl.loaded_until(loaded_until).materialize("panel"), wl.store, table)
+    since = F.col("loaded_at") > F.lit(loaded_until).cast("timestamp_ntz")
+    return upsert_panel(wl, wl.raw("quote_rows").where(since), wl.raw("indicator_obs").where(since), wl.store, table)
+
+
+def refresh_panel_upsert(spark: SparkSession, source_dir: str, loaded_until: dt.datetime = LOADED_UNTIL) -> DataFrame:
+    """The panel after a refresh, which rewrites only the instruments that later deliveries touch."""
+    return refresh_panel(Workload(spark, source_dir), loaded_until)
