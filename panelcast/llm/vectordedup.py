@@ -7,8 +7,10 @@ for in every shard. A search follows links from the nearest upper-layer vector w
 beam of candidates. It goes on while what it finds still reaches the threshold, so a
 large group of duplicates is found whole.
 
-Each search task audits itself: it compares a few of its queries with every vector of
-the shard, and doubles its beam and searches again until the audit's recall passes.
+The number of shards grows with the table, so that each fits in a task. A shard's graph
+goes to a few tasks, where the queries stream past it. Each batch of queries is audited:
+some are compared with every vector of the shard, and the beam is doubled and the search
+repeated until the average share of links found passes.
 Only links whose cosine reaches the threshold in double precision count.
 """
 
@@ -25,14 +27,16 @@ from pyspark.sql import functions as F
 from panelcast.llm.components import connected_components, spanning_stars
 from panelcast.llm.hashing import mix64
 
-# Shards, each with a graph that one task holds; raise it so that a shard fits in memory.
+# Vectors of a shard, whose graph one task holds, and the fewest shards.
+SHARD_VECTORS = 200_000
 SHARDS = 4
-# Vectors searched for in one task.
-QUERY_BLOCK = 8192
+# Tasks that each shard's queries are dealt to.
+STREAMS = 4
 LINKS = 16
 # Vectors of the top layer, which is searched whole.
 TOP_LAYER = 1024
 FIRST_BEAM = 24
+# Queries audited per batch, four times as many if few of them have links.
 AUDITED = 512
 AUDIT_RECALL = 0.98
 
@@ -164,16 +168,30 @@ class SmallWorld:
             found.append(hits + np.array([i, 0]))
         return np.concatenate(found)
 
-    def near_audited(self, queries: np.ndarray, least: float) -> np.ndarray:
-        """Like :meth:`near`, with the beam doubled until the audit's recall passes."""
-        sample = np.random.default_rng(0).permutation(len(queries))[:AUDITED]
-        true = (queries[sample] @ self.vectors.T >= least).sum()
+    def near_audited(self, queries: np.ndarray, least: float, own: np.ndarray) -> np.ndarray:
+        """Like :meth:`near`, with the beam doubled until the audit's recall passes.
+
+        ``own`` is each query's place among the graph's vectors, or -1. Matches of a query
+        with itself don't count.
+        """
+        size = len(self.vectors)
+        order = np.random.default_rng(0).permutation(len(queries))
+        for count in (AUDITED, 4 * AUDITED):
+            sample = order[:count]
+            true = np.argwhere(queries[sample] @ self.vectors.T >= least)
+            true[:, 0] = sample[true[:, 0]]
+            true = true[own[true[:, 0]] != true[:, 1]]
+            query, links = np.unique(true[:, 0], return_counts=True)
+            if len(query) >= AUDITED // 16:
+                break
         width = FIRST_BEAM
         while True:
             found = self.near(queries, least, width)
-            if np.isin(found[:, 0], sample).sum() >= AUDIT_RECALL * true:
+            hit = np.isin(true[:, 0] * size + true[:, 1], found[:, 0] * size + found[:, 1])
+            share = np.bincount(np.searchsorted(query, true[:, 0]), hit, len(query)) / links
+            if not len(query) or share.mean() >= AUDIT_RECALL:
                 return found
-            if width >= len(self.vectors):
+            if width >= size:
                 return np.concatenate(
                     [np.argwhere(queries[i : i + 512] @ self.vectors.T >= least) + np.array([i, 0])
                      for i in range(0, len(queries), 512)]
@@ -204,18 +222,40 @@ def _build(shard: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _search(queries: pd.DataFrame, graphs: pd.DataFrame, threshold: float) -> pd.DataFrame:
+class _Shard:
+    """A shard's graph as its search tasks hold it."""
+
+    def __init__(self, row: pd.Series):
+        self.nodes, self.weights = np.frombuffer(row.nodes, np.int64), np.frombuffer(row.weights, np.int64)
+        self.vectors = np.frombuffer(row.vectors, np.float64).reshape(len(self.nodes), -1)
+        links = [np.frombuffer(table, np.int32).reshape(-1, 2 * LINKS) for table in row.links]
+        self.graph = SmallWorld(self.vectors.astype(np.float32), links)
+        self.order = np.argsort(self.nodes)
+
+    def places(self, nodes: np.ndarray) -> np.ndarray:
+        """Where the nodes stand in this shard; -1 for those of other shards."""
+        at = self.order[np.minimum(np.searchsorted(self.nodes, nodes, sorter=self.order), len(self.nodes) - 1)]
+        return np.where(self.nodes[at] == nodes, at, -1)
+
+
+def _search_stream(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """Search for rows in the graph that came before them."""
+    shard = None
+    for frame in frames:
+        graphs = frame["nodes"].notna().to_numpy()
+        for part in np.split(np.arange(len(frame)), np.flatnonzero(graphs)):
+            if len(part) and graphs[part[0]]:
+                shard, part = _Shard(frame.iloc[part[0]]), part[1:]
+            if len(part):
+                yield _search(frame.iloc[part], shard, threshold)
+
+
+def _search(queries: pd.DataFrame, shard: _Shard, threshold: float) -> pd.DataFrame:
     """Links found, as ``(a, b)`` that connect what they connect, and counted per query."""
-    if not len(queries) or not len(graphs):
-        return pd.DataFrame({"a": [], "b": [], "linked": []}).astype("int64")
-    row = graphs.iloc[0]
-    nodes, weights = np.frombuffer(row.nodes, np.int64), np.frombuffer(row.weights, np.int64)
-    x = np.frombuffer(row.vectors, np.float64).reshape(len(nodes), -1)
-    links = [np.frombuffer(table, np.int32).reshape(-1, 2 * LINKS) for table in row.links]
-    graph = SmallWorld(x.astype(np.float32), links)
+    nodes, weights, x = shard.nodes, shard.weights, shard.vectors
     q, own = _matrix(queries.vector), queries.node.to_numpy()
     # Single precision may miss the threshold by a little; double precision decides.
-    found = graph.near_audited(q.astype(np.float32), threshold - 1e-5)
+    found = shard.graph.near_audited(q.astype(np.float32), threshold - 1e-5, shard.places(own))
     exact = np.concatenate(
         [np.einsum("nd,nd->n", q[f[:, 0]], x[f[:, 1]]) for f in np.array_split(found, len(found) // 100_000 + 1)]
     )
@@ -232,7 +272,7 @@ def _search(queries: pd.DataFrame, graphs: pd.DataFrame, threshold: float) -> pd
     )
 
 
-def link_vectors(embeddings: DataFrame, threshold: float = 0.9, shards: int = SHARDS) -> DataFrame:
+def link_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Group vectors that chains of cosines of ``threshold`` or more connect.
 
     ``embeddings`` needs ``vec_id`` (long) and ``embedding`` (array of numbers). Returns
@@ -253,10 +293,10 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9, shards: int = SH
         .groupBy("node")
         .agg(F.count("*").alias("weight"), F.min("vec_id").alias("low"), F.any_value("vector").alias("vector"))
         .withColumn("size", F.size("vector"))
-        .withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
         .checkpoint()
     )
-    blocks = nodes.count() // QUERY_BLOCK + 1
+    shards = max(SHARDS, -(-nodes.count() // SHARD_VECTORS))
+    nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
     graphs = nodes.groupBy("size", "shard").applyInPandas(
         _build, "size int, shard int, nodes binary, weights binary, vectors binary, links array<binary>"
     ).checkpoint()
@@ -265,14 +305,18 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9, shards: int = SH
         "vector",
         "size",
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        F.pmod(F.hash("node"), F.lit(blocks)).cast("int").alias("block"),
+        F.pmod(F.hash("node"), F.lit(STREAMS)).cast("int").alias("stream"),
+    )
+    # Graph rows have a node as well: with nulls, pandas would round the others' keys.
+    copies = graphs.withColumn("node", F.lit(0).cast("long")).withColumn(
+        "stream", F.explode(F.sequence(F.lit(0), F.lit(STREAMS - 1)))
     )
-    copies = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    keys = ("size", "shard", "block")
+    keys = ("size", "shard", "stream")
     found = (
-        queries.groupBy(*keys)
-        .cogroup(copies.groupBy(*keys))
-        .applyInPandas(lambda q, g: _search(q, g, threshold), "a long, b long, linked long")
+        copies.unionByName(queries, allowMissingColumns=True)
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, F.col("nodes").isNull())
+        .mapInPandas(lambda frames: _search_stream(frames, threshold), "a long, b long, linked long")
         .checkpoint()
     )
     linked = found.where("linked > 0").groupBy(F.col("a").alias("node")).agg(F.sum("linked").alias("linked"))
