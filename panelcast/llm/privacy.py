@@ -3,14 +3,16 @@
 Patterns find email and IP addresses, card and phone numbers: the protected entities.
 Removing them is not enough where other words give them away, such as a name that
 only ever stands beside one address. The corpus tells how strongly a term reveals an
-entity: among the distinct settings of the term, a setting being the words next to it,
-the share that is beside the entity, and how many bits of information that is about
-it. Terms beyond both thresholds count as personal data wherever they occur.
+entity: among the distinct settings of the term, a setting being the two words on either
+side of it, the share that is beside the entity, and how many bits of information that is
+about it. Terms beyond both thresholds count as personal data wherever they occur. Two
+mentions are enough: few mentions say more about a rare term than many about a common one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,7 @@ KINDS = ("email", "ip", "card", "phone", "term")
 
 # A term must stand beside the entity in this many settings, in this share of all its
 # settings, and tell this many bits about it.
-MIN_SETTINGS = 8
+MIN_SETTINGS = 2
 MIN_SHARE = 0.5
 MIN_BITS = 6.0
 # Words on each side of an entity that count as beside it.
@@ -84,11 +86,11 @@ def _key(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def _settings(text: str, first: int, last: int) -> list[tuple[str, int, int, int]]:
-    """``(term, start, end, setting)`` for the terms of a stretch of text."""
-    found = [(m[0].lower(), *m.span()) for m in _TERM.finditer(text, first, last)]
-    around = ["", *(word for word, _, _ in found), ""]
-    return [(*x, _key(around[i] + " " + around[i + 2])) for i, x in enumerate(found)]
+def _settings(text: str) -> list[tuple[str, int, int, int]]:
+    """``(term, start, end, setting)`` for the terms of a text."""
+    found = [(m[0].lower(), *m.span()) for m in _TERM.finditer(text)]
+    around = ["", "", *(word for word, _, _ in found), "", ""]
+    return [(*x, _key(" ".join((*around[i : i + 2], *around[i + 3 : i + 5])))) for i, x in enumerate(found)]
 
 
 def _companions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,12 +99,14 @@ def _companions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text in batch.column("text"):
             text = text.as_py()
-            for start, end, kind in find_entities(text):
-                # 1,000 characters hold the words beside the entity in nearly any prose.
-                before = _settings(text, max(0, start - 1000), start)[-BESIDE - 1 : -1]
-                after = _settings(text, end, min(len(text), end + 1000))[1 : BESIDE + 1]
+            entities = find_entities(text)
+            terms = _settings(text) if entities else []
+            starts, ends = [x[1] for x in terms], [x[2] for x in terms]
+            for start, end, kind in entities:
+                before, after = bisect_right(ends, start), bisect_left(starts, end)
+                beside = terms[max(0, before - BESIDE) : before] + terms[after : after + BESIDE]
                 entity = _key(kind + ":" + text[start:end])
-                rows += [(entity, _key(term), setting) for term, _, _, setting in before + after]
+                rows += [(entity, _key(term), setting) for term, _, _, setting in beside]
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in zip(*rows)], names=["entity", "term", "setting"]
@@ -120,13 +124,19 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    beside = (
+        documents.select("text").mapInArrow(_companions, "entity long, term long, setting long").distinct().checkpoint()
+    )
+    # A term beside many entities reveals none of them. This drops the common words, whose
+    # settings would be too many to list.
+    spread = beside.groupBy("term").agg(F.count_distinct("setting").alias("spread"))
     pairs = (
-        documents.select("text")
-        .mapInArrow(_companions, "entity long, term long, setting long")
-        .distinct()
-        .groupBy("entity", "term")
+        beside.groupBy("entity", "term")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= MIN_SETTINGS)
+        .join(spread, "term")
+        .where(F.col("together") >= MIN_SHARE * F.col("spread"))
+        .drop("spread")
         .checkpoint()
     )
     bits = spark.sparkContext.broadcast(keyfilter.build(pairs, "term"))
@@ -153,7 +163,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
                     may = keyfilter.may_hold(bits.value, np.array(keys, np.int64).view(np.uint64))
                     known.update((w, k if m else None) for w, k, m in zip(new, keys, may))
                     if any(known[w] is not None for w in words):
-                        for _, start, end, setting in _settings(text, 0, len(text)):
+                        for _, start, end, setting in _settings(text):
                             term = known[text[start:end]]
                             if term is not None:
                                 own.append({"start": start, "end": end, "term": term, "setting": setting})
@@ -183,11 +193,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     revealing = (
         pairs.join(everywhere, "term")
         .withColumn("share", F.col("together") / F.col("alone"))
-        .groupBy("entity")
-        .agg(F.max("together").alias("known"), F.collect_list(F.struct("term", "share")).alias("terms"))
-        .select("known", F.explode("terms").alias("t"))
-        .where((F.col("t.share") >= MIN_SHARE) & (F.log2(F.col("t.share") * total / F.col("known")) >= MIN_BITS))
-        .select("t.term")
+        .join(pairs.groupBy("entity").agg(F.max("together").alias("known")), "entity")
+        .where((F.col("share") >= MIN_SHARE) & (F.log2(F.col("share") * total / F.col("known")) >= MIN_BITS))
+        .select("term")
         .distinct()
     )
     overlaps = F.exists("spans", lambda s: (s["start"] < F.col("hit.end")) & (s["end"] > F.col("hit.start")))

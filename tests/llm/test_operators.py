@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -258,8 +259,7 @@ def test_address_verdicts_and_aliases(spark):
 
 
 def test_license_rules(spark):
-    mit = next(s for s, i in licenses.SENTENCES.items() if i == "mit-grant")
-    keep = next(s for s, i in licenses.SENTENCES.items() if i == "mit-keep")
+    mit, keep = (licenses.SENTENCES[name][0] for name in ("mit-grant", "mit-keep"))
     rows = [
         (1, "Prose without a stop\nReleased under the MIT License."),
         (2, f"{mit.replace(' ', chr(10), 9)}\n\n{keep}"),
@@ -275,6 +275,23 @@ def test_license_rules(spark):
     assert rows[0][1][found[0].spans[0].start : found[0].spans[0].end] == "Released under the MIT License."
 
 
+@pytest.mark.parametrize("rule,licence", licenses.RULES)
+def test_every_license_notice_is_found(rule, licence):
+    """Each way to write a notice, wrapped at any width, between prose that is no notice."""
+    for variant in range(max(len(licenses.SENTENCES[name]) for name in rule)):
+        texts = [licenses.SENTENCES[name] for name in rule]
+        notice = "\n\n".join(own[min(variant, len(own) - 1)].replace("{}", "Some Body, Inc. and others") for own in texts)
+        for width in (40, 72, 10_000):
+            wrapped = "\n\n".join(textwrap.fill(part, width) for part in notice.split("\n\n"))
+            text = f"A heading\n{wrapped}\n\nMore prose. It is free software: try it."
+            assert [x[0] for x in licenses.match_rules(licenses.sentence_ids(text))] == [licence], (variant, width)
+
+
+def test_many_notices_take_linear_time():
+    text = "Released under the MIT License.\n" * 50_000
+    assert len(licenses.match_rules(licenses.sentence_ids(text))) == 50_000
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectordedup, "TOP_LAYER", 32)
     rng = np.random.default_rng(5)
@@ -327,7 +344,28 @@ def test_personal_data(spark):
     assert clean[20] == dict(rows)[20] and clean[71] is None
 
 
+def test_names_beside_an_address_with_few_mentions(spark):
+    # People and addresses here are made up for the test.
+    rng = random.Random(8)
+    filler = [f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('lmnr')}{rng.choice('aeiou')}s" for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(filler, k=60))) for i in range(40)]
+    rows += [
+        (50, "Please ask Mira Quell mq@mail.example about it"),
+        (51, "We heard from Mira Quell mq@mail.example last week"),
+        (52, "Only Quell would know"),
+        (53, "Nobody saw Tavish near tav@mail.example that day"),
+        (54, "Nobody saw Tavish near tav@mail.example that day"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts, found = dict(rows), {}
+    for r in privacy.find_personal_data(docs).collect():
+        found[r.doc_id] = {texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"}
+    assert {"Mira", "Quell"} <= found[50] and {"Mira", "Quell"} <= found[51] and found[52] == {"Quell"}
+    # Copies of one text are a single mention, which says too little.
+    assert not found[53] and not found[54] and not any(found[i] for i in range(40))
+
+
 def test_piece_checksums(spark):
     source = f"{os.environ['TEST_DATA_DIR']}/odd"
     row = queries.pack_documents(spark, source).where("length = doc_tokens AND doc_tokens = 1").first()
-    assert row is None or row.ids_crc32 == zlib.crc32(np.array([2], "<u4").tobytes())
+    assert row.ids_crc32 == zlib.crc32(np.array([2], "<u4").tobytes())
