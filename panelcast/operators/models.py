@@ -221,6 +221,20 @@ def fit_ridge(
     return LinearModel(list(predictors), fitted.intercept, mean, deviation, fitted.coefficients.toArray())
 
 
+def predict_columns(df: DataFrame, models: dict[str, TreeModel | LinearModel]) -> DataFrame:
+    """Add the predictions of each model in a column of its key; all models see a row together."""
+    if not models:
+        return df
+    predictors = list(dict.fromkeys(p for model in models.values() for p in model.predictors))
+    shared = df.sparkSession.sparkContext.broadcast(models)
+
+    @F.pandas_udf(", ".join(f"`{tag}` double" for tag in models))
+    def predict(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({tag: m.predict(rows[m.predictors].to_numpy(float)) for tag, m in shared.value.items()})
+
+    return df.withColumn("__found", predict(F.struct(*predictors))).select(*df.columns, "__found.*")
+
+
 def score(df: DataFrame, models: dict[str, TreeModel | LinearModel | None]) -> DataFrame:
     """Add one prediction column per model (named by :data:`PREDICTION_COLUMNS`).
 
@@ -228,17 +242,7 @@ def score(df: DataFrame, models: dict[str, TreeModel | LinearModel | None]) -> D
     is the equal mean of the three tree models' returns, null if any is missing; the
     naive baseline predicts 0.
     """
-    fitted = {PREDICTION_COLUMNS[name]: model for name, model in models.items() if model is not None}
-    out = df
-    if fitted:
-        predictors = list(dict.fromkeys(p for model in fitted.values() for p in model.predictors))
-        shared = df.sparkSession.sparkContext.broadcast(fitted)
-
-        @F.pandas_udf(", ".join(f"{tag} double" for tag in fitted))
-        def predict(rows: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame({tag: m.predict(rows[m.predictors].to_numpy(float)) for tag, m in shared.value.items()})
-
-        out = df.withColumn("__found", predict(F.struct(*predictors))).select(*df.columns, "__found.*")
+    out = predict_columns(df, {PREDICTION_COLUMNS[name]: model for name, model in models.items() if model is not None})
     out = out.withColumns(
         {PREDICTION_COLUMNS[name]: F.lit(None).cast("double") for name, model in models.items() if model is None}
     )

@@ -24,6 +24,8 @@ RANGES = 64
 # Rows of one cached block, and rounds after which blocks store their predictions anew.
 BLOCK_ROWS = 50_000
 FOLD_ROUNDS = 10
+# Nodes, over all trees, whose histograms one job sums.
+JOB_NODES = 2048
 
 
 @dataclass
@@ -276,16 +278,25 @@ def fit_boosting(
 
 
 def fit_forest(rows: DataFrame, predictors: list[str], label: str, growth: Growth, trees: int, seed: int) -> Trees:
-    """Grow trees on bootstrap samples of the rows; their values add up to the mean of all trees."""
+    """Grow trees on bootstrap samples of the rows; their values add up to the mean of all trees.
+
+    As many trees grow together as :data:`JOB_NODES` allows on the lowest level.
+    """
     edges = range_edges(rows, predictors)
     blocks = _blocks(rows.withColumn("__held", F.lit(False)), predictors, label, "__held", edges)
 
-    def drawn(block: _Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for tree in range(trees):
-            draw = np.random.default_rng([seed, tree, block.number])
-            yield draw.poisson(1.0, len(block.label)).astype(float), block.label
+    together = max(1, JOB_NODES >> max(0, growth.depth - 1))
+    parts = []
+    for first in range(0, trees, together):
+        numbers = range(first, min(first + together, trees))
+
+        def drawn(block: _Block, numbers=numbers) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for tree in numbers:
+                draw = np.random.default_rng([seed, tree, block.number])
+                yield draw.poisson(1.0, len(block.label)).astype(float), block.label
 
-    grown, _ = _grow(blocks, trees, growth, np.ones((trees, len(predictors)), bool), drawn)
+        parts.append(_grow(blocks, len(numbers), growth, np.ones((len(numbers), len(predictors)), bool), drawn)[0])
     blocks.unpersist()
+    grown = _joined(parts)
     grown.value /= trees
     return _with_thresholds(grown, edges)

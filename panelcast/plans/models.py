@@ -9,8 +9,12 @@ it is complete, so readers never meet a half-written model.
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
+from itertools import product
 from uuid import uuid4
 
 from pyspark import StorageLevel
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast import constants as K
+from panelcast.operators import align
 from panelcast.operators import evaluate as ev
 from panelcast.operators import models as mdl
 from panelcast.operators import split as sp
@@ -391,6 +396,104 @@ def retrain_and_promote_models(spark: SparkSession, source_dir: str) -> DataFram
     return retrain_and_promote(later)
 
 
+def split_errors(rows: DataFrame, models: dict[str, Model | None], panel: DataFrame) -> DataFrame:
+    """Metrics per model and split of fitted models, the ensemble and the naive baseline."""
+    scored = mdl.score(rows, models).select("instrument_id", "year_month", "split", K.LABEL, *mdl.PREDICTION_COLUMNS.values())
+    return ev.evaluate(ev.with_base_price(mdl.to_long(scored), panel))
+
+
+def mark_genuine(splits: DataFrame, target: DataFrame) -> DataFrame:
+    """Add ``genuine``: whether no price behind a row's features and label was filled in.
+
+    These are the prices of the row's month, the next one and the twelve before.
+    """
+    observed = target.where(~F.col("imputed")).groupBy("instrument_id").agg(
+        F.collect_set(align.month_number("year_month")).alias("__observed")
+    )
+    month = align.month_number("year_month")
+    lacking = F.size(F.array_except(F.sequence(month - 12, month + 1), "__observed"))
+    return splits.join(observed, "instrument_id", "left").withColumn("genuine", F.coalesce(lacking == 0, F.lit(False))).drop("__observed")
+
+
+def train_on_observed_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far filled-in prices distort the models: errors on real ones, fitted with and without them."""
+    wl = Workload(spark, source_dir)
+    rows = mark_genuine(stored_splits(wl), wl.target()).checkpoint()
+    genuine = rows.where("genuine")
+    panel = stored_panel(wl)
+    on_all, _ = fit_all(rows)
+    on_genuine, _ = fit_all(genuine)
+    counts = rows.groupBy("split").agg(F.count(F.lit(1)).alias("all_rows"))
+    first, second = (split_errors(genuine, models, panel) for models in (on_all, on_genuine))
+    both = first.select("model", "split", F.col("n_rows").alias("genuine_rows"), F.col("mae").alias("all_mae")).join(
+        second.select("model", "split", F.col("mae").alias("genuine_mae")), ["model", "split"]
+    )
+    return both.join(counts, "split").select(
+        "model", "split", "all_rows", "genuine_rows", "all_mae", "genuine_mae",
+        (F.col("genuine_mae") < F.col("all_mae")).alias("improved"),
+    )
+
+
+def candidate_fits(splits: DataFrame) -> dict[tuple[str, str], Callable[[], Model]]:
+    """The settings to try for each model, in order, and how to fit them on a split table."""
+    train, validation = (splits.where(F.col("split") == name) for name in ("train", "validation"))
+    stats = [(r.feature, r.mean, r.std) for r in sp.standardize_train_stats(splits).orderBy("feature_order").collect()]
+    fits: dict[tuple[str, str], Callable[[], Model]] = {}
+    for name, settings in (("Boosted Depthwise", mdl.DEPTHWISE), ("Boosted Leafwise", mdl.LEAFWISE)):
+        for depth, rate in product((1, 2, 3), (0.02, 0.1)):
+            own = replace(settings, max_depth=depth, step_size=rate)
+            fits[name, f"depth={depth} rate={rate}"] = lambda own=own: mdl.fit_boosted(train, validation, own)[0]
+    for depth in (3, 6, 9):
+        fits["Random Forest", f"depth={depth}"] = lambda depth=depth: mdl.fit_forest(train, mdl.ForestSettings(max_depth=depth))
+    for penalty in (0.1, 1, 10, 100, 1000):
+        fits["Ridge", f"penalty={penalty}"] = lambda penalty=penalty: mdl.fit_ridge(train, stats, penalty)
+    return fits
+
+
+def tune(wl: Workload, fits: dict[tuple[str, str], Callable[[], Model]], parallelism: int = 6) -> DataFrame:
+    """Fit all candidates, choose each model's best on the validation rows, and store the choice.
+
+    Test errors are only told for the chosen ones, so they don't guide the choice.
+    """
+    with ThreadPoolExecutor(parallelism) as pool:
+        jobs = [pool.submit(fit) for fit in fits.values()]
+        models = {f"c{i}": job.result() for i, job in enumerate(jobs)}
+    tags = list(models)
+    scored = mdl.predict_columns(stored_splits(wl), models).select(
+        "instrument_id",
+        "year_month",
+        "split",
+        K.LABEL,
+        F.inline(F.array(*(F.struct(F.lit(t).alias("model"), F.col(t).alias("prediction")) for t in tags))),
+    )
+    errors = ev.evaluate(ev.with_base_price(scored, stored_panel(wl))).collect()
+    mae = {(r["model"], r["split"]): r["mae"] for r in errors}
+    best: dict[str, tuple[float, int]] = {}
+    for i, (name, _) in enumerate(fits):
+        found = mae.get((f"c{i}", "validation"))
+        best[name] = min(best.get(name, (math.inf, i)), (math.inf if found is None else found, i))
+    rows = []
+    for i, (name, settings) in enumerate(fits):
+        own = {split: mae.get((f"c{i}", split)) for split in ("train", "validation", "test")}
+        chosen = best[name][1] == i
+        rows.append((name, settings, own["train"], own["validation"], chosen, own["test"] if chosen else None))
+    result = wl.spark.createDataFrame(
+        rows, "model string, settings string, train_mae double, validation_mae double, chosen boolean, test_mae double"
+    )
+    wl.store.write(result.where("chosen").select("model", "settings").coalesce(1), "chosen_settings")
+    return result
+
+
+def tune_model_settings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of candidate settings per model, and what the best ones achieve on the test split."""
+    wl = Workload(spark, source_dir)
+    splits = stored_splits(wl).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return tune(wl, candidate_fits(splits))
+    finally:
+        splits.unpersist()
+
+
 def top_feature_importances(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Each tree model's ``k`` most important predictors by its own importance measure."""
     return top_importances(Workload(spark, source_dir), k)
