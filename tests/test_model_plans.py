@@ -63,3 +63,54 @@ def test_only_better_models_are_promoted(spark, data_root, quick):
     # The others still have one version; the replaced one has a third.
     assert wl.store.exists(spark, "models/ridge/v3") and not wl.store.exists(spark, "models/random_forest/v2")
     assert (pm.load_models(wl)["Ridge"].slope == fitted["Ridge"].slope).all()
+
+
+def test_genuine_rows(spark):
+    months = [f"{2000 + i // 12}-{i % 12 + 1:02d}" for i in range(40)]
+    target = [(1, m, i == 20) for i, m in enumerate(months)] + [(2, m, False) for m in months if m != months[5]]
+    splits = spark.createDataFrame([(k, m) for k in (1, 2, 3) for m in months], "instrument_id long, year_month string")
+    marked = pm.mark_genuine(splits, spark.createDataFrame(target, "instrument_id long, year_month string, imputed boolean"))
+    found = {(r.instrument_id, months.index(r.year_month)) for r in marked.where("genuine").collect()}
+    # Twelve months before and one after a row's own must be there.
+    assert found == {(1, i) for i in (*range(12, 19), *range(33, 39))} | {(2, i) for i in range(18, 39)}
+
+
+def test_settings_search(spark, data_root):
+    wl = workload(spark, f"{data_root}/sf0.001")
+    none = np.zeros(1)
+    starts = {("Ridge", "a"): 0.3, ("Ridge", "b"): 0.0, ("Ridge", "c"): 0.0, ("Random Forest", "d"): 0.1}
+    fits = {key: lambda v=v: mdl.LinearModel(["yield_spread"], v, none, none, none) for key, v in starts.items()}
+    rows = {r.settings: r for r in pm.tune(wl, fits).collect()}
+    assert [s for s, r in rows.items() if r.chosen] == ["b", "d"]
+    assert all((r.test_mae is None) != r.chosen for r in rows.values())
+    naive = pm.split_errors(pm.stored_splits(wl), {name: None for name in K.FITTED_MODELS}, pm.stored_panel(wl))
+    naive = {r.split: r.mae for r in naive.where("model = 'Naive Baseline'").collect()}
+    assert (rows["b"].train_mae, rows["b"].validation_mae, rows["b"].test_mae) == pytest.approx(
+        (naive["train"], naive["validation"], naive["test"])
+    )
+    assert {tuple(r) for r in wl.store.read(spark, "chosen_settings").collect()} == {("Ridge", "b"), ("Random Forest", "d")}
+    assert [len(pm.candidate_fits(pm.stored_splits(wl)))] == [20]
+
+
+def test_price_ranges(spark, data_root):
+    from panelcast.plans import forecasts
+
+    wl = workload(spark, f"{data_root}/sf0.001")
+    none = np.zeros(1)
+    wl.put("models", {name: mdl.LinearModel(["yield_spread"], 0.0, none, none, none) for name in K.FITTED_MODELS})
+    found = {(r.instrument_id, r.step): r for r in forecasts.price_ranges(wl).collect()}
+    prices = {(r.instrument_id, r.year_month): r[K.TARGET] for r in wl.get("panel_table").collect()}
+    months = sorted({m for _, m in prices})
+    rows = wl.get("splits_table").where("split != 'train'").collect()
+    for (instrument, step), r in found.items():
+        assert r.price == pytest.approx(prices[instrument, months[-1]])
+        errors = {"validation": [], "test": []}
+        for row in rows:
+            at = months.index(row.year_month) + step
+            if row.instrument_id == instrument and at < len(months) and (row.split == "test" or months[at] <= "2022-12"):
+                errors[row.split].append(np.log(prices[instrument, months[at]] / prices[instrument, row.year_month]))
+        low, high = np.quantile(errors["validation"], [0.1, 0.9])
+        assert (r.n_errors, r.low, r.high) == pytest.approx((len(errors["validation"]), r.price * np.exp(low), r.price * np.exp(high)))
+        inside = [low - 1e-12 <= e <= high + 1e-12 for e in errors["test"]]
+        assert r.coverage == pytest.approx(np.mean(inside))
+    assert len(found) % 12 == 0
