@@ -295,7 +295,7 @@ def collocations(
 
     # The parts of many phrases are the same few words. Their counts are sent to several
     # places, so that no task gets all phrases that begin or end with one word.
-    salts = 16
+    salts = 4
     salt = F.pmod(F.xxhash64("phrase"), F.lit(salts)).cast("int")
     known = words.where(F.col("count") >= min_count).select("lang", "phrase", "count").union(phrases)
     known = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
