@@ -8,12 +8,15 @@ extends it to the right. Counts are summed over the shards, so they are exact.
 
 Passes of growing length keep the sums small: words first, then pairs of frequent words,
 then triples of frequent pairs, and so on. What one pass tells the next is a bitmap of
-hashed keys. It may let rare phrases pass, which the last sum drops again.
+hashed keys. It may let rare phrases pass, which the sums drop again. Counted are keys, not
+texts. Each phrase is spelled out at the end, by texts in which it was counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +42,16 @@ _KINDS[list(b" \t")] = _SPACE
 _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words of all texts, A-Z in lower case, and whether each one begins a new piece.
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words of all texts, A-Z in lower case, whether each one begins a new piece, and its text.
 
-    Pieces end at punctuation, line ends and the ends of texts.
+    Pieces end at punctuation, line ends and the ends of texts. A word's text is its
+    place among ``texts``.
     """
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or ends[0] == ends[-1]:
-        return pa.array([], pa.large_binary()), np.zeros(0, bool)
+        return pa.array([], pa.large_binary()), np.zeros(0, bool), np.zeros(0, np.int64)
     held = texts.buffers()[2].slice(int(ends[0]), int(ends[-1] - ends[0])).to_pybytes().lower()
     letters = np.frombuffer(held, np.uint8)
     kinds = _KINDS[letters]
@@ -63,7 +67,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = pa.Array.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters[inside])]
     )
-    return words, np.diff(piece, prepend=-1) != 0
+    return words, np.diff(piece, prepend=-1) != 0, np.searchsorted(ends - ends[0], starts, "right") - 1
 
 
 class PhraseIndex:
@@ -81,7 +85,7 @@ class PhraseIndex:
             after = np.zeros(size, np.int64)
             after[: max(size - depth, 0)] = ranks[depth:]
             keys = ranks * (ranks.max() + 1) + after
-            self.suffixes = np.argsort(keys, kind="stable")
+            self.suffixes = np.argsort(keys)
             depth *= 2
             if depth >= longest:
                 break
@@ -119,37 +123,50 @@ class PhraseIndex:
             yield self.suffixes[starts[found]], counts[found]
 
 
+@dataclass
+class _Texts:
+    """Texts of one language: distinct words, their keys, and the texts as word numbers.
+
+    Numbers count from 0, and -1 stands before every piece. ``marks`` holds for each number
+    16 bits of a hash of its text.
+    """
+
+    lang: str
+    names: pa.Array
+    keys: np.ndarray
+    sequence: np.ndarray
+    marks: np.ndarray
+
+
 class _Shard:
     """Texts of one task, by language, until there are enough to index."""
 
     def __init__(self):
-        self.parts: dict[str, list[tuple[pa.Array, np.ndarray]]] = {}
+        self.parts: dict[str, list[tuple[pa.Array, np.ndarray, np.ndarray]]] = {}
         self.held = 0
 
     def add(self, batch: pa.RecordBatch) -> None:
         langs = batch.column("lang")
         for lang in pc.unique(langs).to_pylist():
-            words, begins = split_words(pc.filter(batch.column("text"), pc.equal(langs, lang)))
-            self.parts.setdefault(lang, []).append((words, begins))
+            own = batch.filter(pc.equal(langs, lang))
+            words, begins, text = split_words(own.column("text"))
+            marks = own.column("mark").to_numpy()[text]
+            self.parts.setdefault(lang, []).append((words, begins, marks.astype(np.uint16)))
             self.held += len(words)
 
-    def take(self) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
-        """Per language its distinct words, their keys, and the texts as word numbers.
-
-        Numbers count from 0, and -1 stands before every piece.
-        """
+    def take(self) -> Iterator[_Texts]:
         parts, self.parts, self.held = self.parts, {}, 0
         for lang, own in parts.items():
-            coded = pa.concat_arrays([words for words, _ in own]).dictionary_encode()
-            begins = np.concatenate([flags for _, flags in own])
-            sequence = np.insert(coded.indices.to_numpy(zero_copy_only=False), np.flatnonzero(begins), -1)
-            names = coded.dictionary
-            keys = mix64(word_keys(names.to_pylist()) + word_keys([lang.encode()]))
-            yield lang, names, keys, sequence
+            coded = pa.concat_arrays([words for words, _, _ in own]).dictionary_encode()
+            begins, marks = (np.concatenate([x[i] for x in own]) for i in (1, 2))
+            at = np.flatnonzero(begins)
+            keys = mix64(word_keys(coded.dictionary.to_pylist()) + word_keys([lang.encode()]))
+            sequence = np.insert(coded.indices.to_numpy(zero_copy_only=False), at, -1)
+            yield _Texts(lang, coded.dictionary, keys, sequence, np.insert(marks, at, 0))
 
 
 def _each_shard(texts: DataFrame, use: Callable, schema: str) -> DataFrame:
-    """Rows that ``use(lang, names, keys, sequence)`` yields as Arrow batches for every shard."""
+    """Rows that ``use`` yields as Arrow batches for the texts of every shard and language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _Shard()
@@ -158,11 +175,12 @@ def _each_shard(texts: DataFrame, use: Callable, schema: str) -> DataFrame:
                 shard.add(batch.slice(at, 1000))
                 if shard.held >= SHARD_WORDS:
                     for part in shard.take():
-                        yield from use(*part)
+                        yield from use(part)
         for part in shard.take():
-            yield from use(*part)
+            yield from use(part)
 
-    return texts.mapInArrow(run, schema)
+    mark = F.xxhash64("text").bitwiseAND(F.lit(0xFFFF)).alias("mark")
+    return texts.select("lang", "text", mark).mapInArrow(run, schema)
 
 
 def _rows(**columns) -> Iterator[pa.RecordBatch]:
@@ -173,12 +191,12 @@ def _rows(**columns) -> Iterator[pa.RecordBatch]:
 def count_words(texts: DataFrame) -> DataFrame:
     """``(lang, phrase, key, count)`` of every word."""
 
-    def count(lang: str, names: pa.Array, keys: np.ndarray, sequence: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def count(own: _Texts) -> Iterator[pa.RecordBatch]:
         yield from _rows(
-            lang=pa.array([lang] * len(names), pa.string()),
-            phrase=names.cast(pa.binary()).cast(pa.string()),
-            key=keys.view(np.int64),
-            count=np.bincount(sequence + 1, minlength=len(names) + 1)[1:],
+            lang=pa.array([own.lang] * len(own.names), pa.string()),
+            phrase=own.names.cast(pa.binary()).cast(pa.string()),
+            key=own.keys.view(np.int64),
+            count=np.bincount(own.sequence + 1, minlength=len(own.names) + 1)[1:],
         )
 
     found = _each_shard(texts, count, "lang string, phrase string, key long, count long")
@@ -202,46 +220,67 @@ def count_phrases(texts: DataFrame, words: DataFrame, min_count: int, longest: i
     often = F.col("count") >= min_count
     word_bits = context.broadcast(keyfilter.build(words.where(often), "key"))
 
-    def indexed(keys: np.ndarray, sequence: np.ndarray, length: int, known: tuple) -> tuple[PhraseIndex, Iterator]:
-        """Index of a shard with breaks for rare words, and its phrases whose parts are all frequent."""
-        numbers = np.append(np.where(keyfilter.may_hold(word_bits.value, keys), np.arange(1, len(keys) + 1), 0), 0)
-        left = numbers[sequence]
-        index = PhraseIndex(left[(left != 0) | (np.append(left[1:], 0) != 0)], length)
+    def frequent(own: _Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The texts with words counted from 1 and breaks for rare ones, and their marks."""
+        numbers = np.append(np.where(keyfilter.may_hold(word_bits.value, own.keys), np.arange(1, len(own.keys) + 1), 0), 0)
+        left = numbers[own.sequence]
+        kept = (left != 0) | (np.append(left[1:], 0) != 0)
+        return left[kept], own.marks[kept]
 
-        def keep(length: int, places: np.ndarray) -> np.ndarray:
-            if length - 2 >= len(known):
-                return np.ones(len(places), bool)
-            return keyfilter.may_hold(known[length - 2].value, _phrase_keys(keys, index.words, places, length))
+    counted: list[DataFrame] = []
+    known: tuple = ()
+    for length in range(2, longest + 1):
 
-        return index, index.phrases(keep)
+        def count(own: _Texts, length=length, known=known) -> Iterator[pa.RecordBatch]:
+            sequence, marks = frequent(own)
+            index = PhraseIndex(sequence, length)
 
-    known: tuple = ()
-    for length in range(2, longest):
+            def keep(shorter: int, places: np.ndarray) -> np.ndarray:
+                if shorter == length:
+                    return np.ones(len(places), bool)
+                return keyfilter.may_hold(known[shorter - 2].value, _phrase_keys(own.keys, index.words, places, shorter))
 
-        def count(lang: str, names: pa.Array, keys: np.ndarray, sequence: np.ndarray, length=length, known=known):
-            index, found = indexed(keys, sequence, length, known)
-            *_, (places, counts) = found
-            yield from _rows(key=_phrase_keys(keys, index.words, places, length).view(np.int64), count=counts)
+            *_, (places, counts) = index.phrases(keep)
+            keys = _phrase_keys(own.keys, index.words, places, length)
+            yield from _rows(key=keys.view(np.int64), count=counts, mark=marks[places].astype(np.int64))
 
-        counted = _each_shard(texts, count, "key long, count long")
-        shared = counted.groupBy("key").agg(F.sum("count").alias("count")).where(often)
+        found = _each_shard(texts, count, "key long, count long, mark long").groupBy("key")
+        shared = found.agg(F.sum("count").alias("count"), F.min("mark").alias("mark")).where(often).checkpoint()
+        counted.append(shared)
         known = (*known, context.broadcast(keyfilter.build(shared, "key")))
-
-    def spelled(lang: str, names: pa.Array, keys: np.ndarray, sequence: np.ndarray) -> Iterator[pa.RecordBatch]:
-        index, found = indexed(keys, sequence, longest, known)
-        for length, (at, counts) in enumerate(found, 2):
-            for some in range(0, len(at), 50_000):
-                places = at[some : some + 50_000]
-                parts = [names.take(pa.array(index.words[places + i] - 1)) for i in range(length)]
-                text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
-                yield from _rows(
-                    lang=pa.array([lang] * len(places), pa.string()),
-                    phrase=text.cast(pa.binary()).cast(pa.string()),
-                    count=counts[some : some + 50_000],
-                )
-
-    found = _each_shard(texts, spelled, "lang string, phrase string, count long")
-    return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(often)
+    keys = reduce(DataFrame.union, counted)
+
+    # A phrase is spelled by the texts with the lowest mark that it was counted with. There is
+    # at least one such text, and there are few. Two bitmaps hold different bits of the keys.
+    chosen = keys.select(F.col("key").bitwiseXOR(F.shiftleft("mark", 8)).alias("low"))
+    chosen = chosen.withColumn("high", F.shiftrightunsigned("low", 32))
+    chosen_bits = [context.broadcast(keyfilter.build(chosen, half)) for half in ("low", "high")]
+
+    def spell(own: _Texts) -> Iterator[pa.RecordBatch]:
+        sequence, marks = frequent(own)
+        places = np.flatnonzero(sequence)
+        for length in range(2, longest + 1):
+            places = places[places + length <= len(sequence)]
+            places = places[sequence[places + length - 1] != 0]
+            found = _phrase_keys(own.keys, sequence, places, length)
+            held = keyfilter.may_hold(known[length - 2].value, found)
+            places, found = places[held], found[held]
+            marked = found ^ (marks[places].astype(np.uint64) << np.uint64(8))
+            mine = keyfilter.may_hold(chosen_bits[0].value, marked)
+            mine &= keyfilter.may_hold(chosen_bits[1].value, marked >> np.uint64(32))
+            distinct, first = np.unique(found[mine], return_index=True)
+            at = places[mine][first]
+            parts = [own.names.take(pa.array(sequence[at + i] - 1)) for i in range(length)]
+            text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
+            yield from _rows(
+                key=distinct.view(np.int64),
+                lang=pa.array([own.lang] * len(at), pa.string()),
+                phrase=text.cast(pa.binary()).cast(pa.string()),
+            )
+
+    spelled = _each_shard(texts, spell, "key long, lang string, phrase string")
+    spelled = spelled.groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("text"))
+    return keys.join(spelled, "key").select("text.lang", "text.phrase", "count")
 
 
 def _runs(phrase: Column, shortest: int, longest: Column) -> Column:

@@ -20,9 +20,10 @@ def test_words_and_pieces():
     rng = random.Random(1)
     texts = ["".join(rng.choice("aBÉ .,;\n\t") for _ in range(rng.randrange(12))) for _ in range(300)] + [None, ""]
     rng.shuffle(texts)
-    words, begins = phrases.split_words(pa.array([*texts, "x"])[:-1])
+    words, begins, text = phrases.split_words(pa.array([*texts, "x"])[:-1])
     expected = [piece for text in texts for piece in pieces_of(text) if piece]
     assert [w.decode() for w in words.to_pylist()] == [w for piece in expected for w in piece]
+    assert text.tolist() == [i for i, t in enumerate(texts) for piece in pieces_of(t) for _ in piece]
     assert begins.tolist() == [i == 0 for piece in expected for i in range(len(piece))]
 
 
