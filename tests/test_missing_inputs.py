@@ -2,13 +2,13 @@
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+import numpy as np
 from pyspark.sql import functions as F
 
 from panelcast.functions import clip_return, parse_observation_time
 from panelcast.operators import cleaning
 from panelcast.operators.forecast import MACRO_FEATURES, recursive_paths
+from panelcast.operators.models import LinearModel
 
 
 def test_nan_return_and_second_sixty(spark):
@@ -23,8 +23,8 @@ def test_no_forecast_without_macro_features(spark):
     macro = ", ".join(f"{c} double" for c in MACRO_FEATURES)
     rows = [(1, "Ridge", 2, [10.0] * 13, *[0.1] * 5), (2, "Ridge", 2, [10.0] * 13, *[0.1] * 4, None)]
     states = spark.createDataFrame(rows, f"instrument_id long, path string, horizon int, history array<double>, {macro}")
-    # A stand-in model that would answer whatever its inputs are.
-    flat = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 0.0D AS ridge FROM __THIS__")])
+    # A stand-in model that would answer whatever its macro inputs are.
+    flat = LinearModel(["gold_return_1m"], 0.0, np.zeros(1), np.ones(1), np.zeros(1))
     found = {r.instrument_id: r.prices for r in recursive_paths(states, {"Ridge": flat}).collect()}
     assert found == {1: [10.0, 10.0], 2: [None, None]}
 
