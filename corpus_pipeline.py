@@ -56,7 +56,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Stage tables go to a new folder under the session's checkpoint folder.
     """
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid4()}"
+    shared = spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise RuntimeError("spark.checkpoint.dir is not set: stage tables need a shared folder")
+    folder = f"{shared}/corpus-{uuid4()}"
     docs = queries.read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"
