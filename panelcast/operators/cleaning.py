@@ -22,11 +22,11 @@ from panelcast.functions import (
 )
 
 
-def parse_quotes(quotes: DataFrame) -> DataFrame:
+def parse_quotes(quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every raw quote row: numbers, the parsed date, the fallback and the repaired price.
 
     No row is dropped; ``quote_date`` is null where the text is not a real
-    month-day-year date.
+    month-day-year date. Columns named in ``keep`` stay as they are.
     """
     return (
         quotes.select(
@@ -38,6 +38,7 @@ def parse_quotes(quotes: DataFrame) -> DataFrame:
             clean_number("low").alias("low"),
             "loaded_at",
             "line_no",
+            *keep,
         )
         .withColumn("fallback_price", fallback_mean(["open", "high", "low"]))
         .withColumn(
@@ -75,7 +76,7 @@ def quote_date_failure_rate(quotes: DataFrame, limit: float = K.DATE_FAILURE_LIM
     """Per instrument, the share of quote dates that fail to parse.
 
     ``use_part_fallback`` says whether the share exceeds ``limit``, in which case the
-    dates of that instrument are better built part by part (:func:`apply_part_fallback`).
+    dates of that instrument are better built part by part (:func:`clean_with_part_fallback`).
     """
     parsed = quotes.select(
         "instrument_id", parse_month_day_year("quote_date").isNull().alias("bad")
@@ -88,33 +89,20 @@ def quote_date_failure_rate(quotes: DataFrame, limit: float = K.DATE_FAILURE_LIM
     )
 
 
-def apply_part_fallback(quotes: DataFrame, limit: float = K.DATE_FAILURE_LIMIT) -> DataFrame:
-    """Rebuild ``quote_date`` text from its parts for instruments with too many bad dates.
-
-    The per-instrument decision is a small grouped result joined back on the
-    instrument key; the join lets adaptive execution broadcast it when it is small.
-    """
-    decision = quote_date_failure_rate(quotes, limit).select("instrument_id", "use_part_fallback")
-    rebuilt = F.date_format(date_from_parts("quote_date"), "MM-dd-yyyy")
-    return (
-        quotes.join(decision, "instrument_id", "left")
-        .withColumn(
-            "quote_date",
-            F.when(F.col("use_part_fallback"), rebuilt).otherwise(F.col("quote_date")),
-        )
-        .drop("use_part_fallback")
-    )
-
-
 def clean_with_part_fallback(quotes: DataFrame, limit: float = K.DATE_FAILURE_LIMIT) -> DataFrame:
     """Clean quote rows, building all dates part by part where too many fail to parse.
 
     Like :func:`clean_quote_rows`, with ``by_parts`` for the instruments it was done for.
+    The decision per instrument is a small grouped result joined back on the instrument.
     """
     decision = quote_date_failure_rate(quotes, limit).select(
         "instrument_id", F.col("use_part_fallback").alias("by_parts")
     )
-    return clean_quote_rows(apply_part_fallback(quotes, limit)).join(decision, "instrument_id").select(
+    rebuilt = F.date_format(date_from_parts("quote_date"), "MM-dd-yyyy")
+    dated = quotes.join(decision, "instrument_id").withColumn(
+        "quote_date", F.when(F.col("by_parts"), rebuilt).otherwise(F.col("quote_date"))
+    )
+    return parse_quotes(dated, keep=("by_parts",)).where(F.col("quote_date").isNotNull()).select(
         "instrument_id",
         "quote_date",
         "price",

@@ -38,8 +38,14 @@ def quote_date_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quote_part_fallback_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archived quote rows, with dates built part by part where over a tenth fail to parse."""
-    return cleaning.clean_with_part_fallback(read_raw(spark, source_dir, "archive_quotes"))
+    """Archived quote rows, with dates built part by part where over a tenth fail to parse.
+
+    Logs how many rows were dropped for want of a date.
+    """
+    quotes = read_raw(spark, source_dir, "archive_quotes")
+    clean = cleaning.clean_with_part_fallback(quotes).checkpoint()
+    log.info("archived quotes dropped for an unparsed date: %d", quotes.count() - clean.count())
+    return clean
 
 
 def parse_indicator_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +129,8 @@ def fill_panel_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_sparse_panel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which filled rows are kept (enough indicator values); logs the dropped count."""
-    flags = align.sparse_row_flags(Workload(spark, source_dir).filled())
+    flags = align.sparse_row_flags(Workload(spark, source_dir).filled()).checkpoint()
+    log.info("rows dropped for lack of indicator values: %d", dropped_sparse_rows(flags))
     return flags.select("instrument_id", "year_month", "kept")
 
 
