@@ -27,3 +27,15 @@ def test_observations_are_dealt_once(spark):
     plan = values._jdf.queryExecution().executedPlan().toString()
     # One exchange deals the observations by series and month, one the months by series.
     assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
+
+
+def test_each_date_is_parsed_once(spark):
+    obs = spark.createDataFrame([], "series_id long, observation_date string, value double, loaded_at timestamp_ntz, line_no int")
+    plan = cleaning.parse_indicator_dates(obs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp_ntz)") == 1
+
+
+def test_series_listed_twice_count_once(spark):
+    obs = spark.createDataFrame([(1, dt.datetime(2020, 2, 3), 5.0)], "series_id long, obs_time timestamp_ntz, value double")
+    catalog = spark.createDataFrame([(1, "daily"), (1, "daily")], "series_id long, grain_class string")
+    assert [tuple(r) for r in resample.monthly_indicator_values(obs, catalog).collect()] == [(1, "2020-02", 5.0)]
