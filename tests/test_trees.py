@@ -1,8 +1,11 @@
 """Sums over blocks of rows: small ones take one step on the cluster."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from panelcast import constants as K
 from panelcast.operators import trees
+from panelcast.plans import models
 
 
 def test_small_sums_need_one_stage(spark):
@@ -16,3 +19,17 @@ def test_small_sums_need_one_stage(spark):
     tracker = sc.statusTracker()
     jobs = tracker.getJobIdsForGroup("small-sums")
     assert [len(tracker.getJobInfo(job).stageIds) for job in jobs] == [1]
+
+
+def test_models_share_the_value_ranges(spark, monkeypatch):
+    found, edges = [], trees.range_edges
+    monkeypatch.setattr(trees, "range_edges", lambda *args: found.append(1) or edges(*args))
+    monkeypatch.setattr(models.mdl, "DEPTHWISE", models.replace(models.mdl.DEPTHWISE, max_rounds=2))
+    monkeypatch.setattr(models.mdl, "LEAFWISE", models.replace(models.mdl.LEAFWISE, max_rounds=2))
+    rows = spark.range(200).select(
+        *(F.sin(F.col("id") * (i + 1)).alias(p) for i, p in enumerate(K.PREDICTORS)),
+        F.cos("id").alias(K.LABEL),
+        F.when(F.col("id") % 5 == 0, "validation").otherwise("train").alias("split"),
+    )
+    fitted, _ = models.fit_all(rows)
+    assert list(fitted) == list(K.FITTED_MODELS) and len(found) == 1
