@@ -1,6 +1,7 @@
-"""Sums over blocks of rows: small ones take one step on the cluster."""
+"""Trees: sums over blocks of rows, and the leaves that rows reach."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast import constants as K
@@ -33,3 +34,25 @@ def test_models_share_the_value_ranges(spark, monkeypatch):
     )
     fitted, _ = models.fit_all(rows)
     assert list(fitted) == list(K.FITTED_MODELS) and len(found) == 1
+
+
+@pytest.mark.parametrize("depth", [1, 3, 6])
+def test_predictions_do_not_depend_on_the_number_of_rows(depth):
+    random, inner = np.random.default_rng(3), 2**depth - 1
+    threshold = np.where(random.random((60, inner)) < 0.1, np.inf, random.normal(size=(60, inner)))
+    grown = trees.Trees(random.integers(0, 4, (60, inner)), threshold, np.zeros((60, inner)), random.normal(size=(60, inner + 1)))
+    x = random.normal(size=(2 * trees.MANY_ROWS, 4))
+    x[::7, 2] = np.nan
+
+    def one(row: np.ndarray) -> float:
+        total = 0.0
+        for feature, threshold, value in zip(grown.feature, grown.threshold, grown.value):
+            node = 0
+            while node < inner:
+                node = 2 * node + 1 + int(row[feature[node]] > threshold[node])
+            total += value[node - inner]
+        return total
+
+    expected = [one(row) for row in x]
+    assert grown.predict(x).tolist() == expected
+    assert grown.predict(x[:5]).tolist() == expected[:5]
