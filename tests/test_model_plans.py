@@ -1,6 +1,7 @@
 """Moving splits, promotion of refitted models, and the quality bar of the fitted ones."""
 
 import tempfile
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -65,6 +66,22 @@ def test_only_better_models_are_promoted(spark, data_root, quick):
     assert (pm.load_models(wl)["Ridge"].slope == fitted["Ridge"].slope).all()
 
 
+def test_both_runs_of_a_promotion_fit_side_by_side(spark, data_root, monkeypatch):
+    source, both = f"{data_root}/sf0.001", Barrier(2, timeout=300)
+    none = np.zeros(1)
+    fitted = {name: mdl.LinearModel(["yield_spread"], 0.5, none, none, none) for name in K.FITTED_MODELS}
+
+    def fit(splits):
+        both.wait()
+        return fitted, {}
+
+    monkeypatch.setattr(pm, "fit_all", fit)
+    monkeypatch.setattr(pm, "Workload", lambda spark, source, store=None: workload(spark, source) if store is None else Workload(spark, source, store))
+    found = pm.retrain_and_promote_models(spark, source).collect()
+    assert [r.model for r in found] == list(K.FITTED_MODELS) and not any(r.promoted for r in found)
+    assert all(r.n_rows > 0 and r.stored_mae == r.retrained_mae for r in found)
+
+
 def test_genuine_rows(spark):
     months = [f"{2000 + i // 12}-{i % 12 + 1:02d}" for i in range(40)]
     target = [(1, m, i == 20) for i, m in enumerate(months)] + [(2, m, False) for m in months if m != months[5]]
