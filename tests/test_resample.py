@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from panelcast.operators import cleaning, resample
 
 
@@ -41,10 +43,11 @@ def test_series_listed_twice_count_once(spark):
     assert [tuple(r) for r in resample.monthly_indicator_values(obs, catalog).collect()] == [(1, "2020-02", 5.0)]
 
 
-def test_series_spread_over_all_tasks(spark):
+@pytest.mark.parametrize("join", ["broadcast", "merge"])
+def test_series_spread_over_all_tasks(spark, join):
     rows = [(i, dt.datetime(2020, 2, 3), 5.0 + i) for i in range(40)]
     obs = spark.createDataFrame(rows, "series_id long, obs_time timestamp_ntz, value double")
     catalog = spark.createDataFrame([(i, "daily") for i in range(40)], "series_id long, grain_class string")
-    values = resample.monthly_indicator_values(obs, catalog)
+    values = resample.monthly_indicator_values(obs, catalog.hint(join))
     assert sorted(map(tuple, values.collect())) == [(i, "2020-02", 5.0 + i) for i in range(40)]
     assert values.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
